@@ -69,8 +69,22 @@ class Lodging:
 
     def neighborhood_pricing_change(self, past: dt.date = M.DEFAULT_PAST,
                                     recent: dt.date = M.DEFAULT_RECENT) -> DataFrame:
+        stored = self.__dict__.get("neighborhood_pricing")
+        if stored is not None and (past, recent) == (M.DEFAULT_PAST, M.DEFAULT_RECENT):
+            return stored
         return M.rpt_neighborhood_pricing_change(self.fact, past, recent)
 
+    @classmethod
+    def with_models(cls, base: "Lodging", **stored: DataFrame) -> "Lodging":
+        """A copy of ``base`` whose named models are replaced by already stored tables.
+
+        Downstream models and checks then read the stored tables instead of
+        recomputing them from the raw sources.
+        """
+        out = cls(base.listings, base.calendar, base.changelog)
+        out.__dict__.update(stored)
+        return out
+
     @cached_property
     def picky_renter_longest_stay(self) -> DataFrame:
         return M.rpt_picky_renter_longest_stay(self.fact)
