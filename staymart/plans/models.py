@@ -271,6 +271,11 @@ def rpt_amenity_revenue_monthly(fact: DataFrame) -> DataFrame:
     """
     rows = fact.where(booked() & F.col("has_ac").isNotNull())
     per = rows.groupBy(month_of().alias("month"), "has_ac").agg(F.sum("price").alias("total_revenue"))
+    return revenue_shares(per)
+
+
+def revenue_shares(per: DataFrame) -> DataFrame:
+    """Add each (month, has_ac) segment's month total and exact share to its revenue."""
     w = Window.partitionBy("month")
     out = per.withColumn("monthly_total_revenue", F.sum("total_revenue").over(w))
     return out.select(
