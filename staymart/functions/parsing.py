@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space at either end of a value, Unicode-aware (no-break spaces too).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property), stripped from both ends of values:
+# tab to carriage return, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 # A plain signed decimal number: digits with an optional fraction, or a bare fraction.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -38,8 +44,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove white space from both ends of a string."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove white space (Unicode-aware) from both ends of a string."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_money(c: Column | str) -> Column:
@@ -50,7 +56,7 @@ def parse_money(c: Column | str) -> Column:
     signed decimal number. ``' $1,234.00 '`` is 1234, ``'-$25.00'`` is -25 and
     ``'$1.234,00'`` is 1.234; ``'N/A'``, ``''`` and ``'$ 1 2 0'`` are NULL.
     """
-    text = F.regexp_replace(strip_space(_col(c).cast("string")), r"[$,]", "")
+    text = F.translate(strip_space(_col(c).cast("string")), "$,", "")
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(MONEY_TYPE)).otherwise(
         F.lit(None).cast(MONEY_TYPE))
 

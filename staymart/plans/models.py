@@ -173,22 +173,41 @@ def listing_baselines(stg_list: DataFrame) -> DataFrame:
     )
 
 
+def _in_force(amenities: Column, with_flags: bool) -> Column:
+    """The list and, if asked, its three flags as one struct; NULL for a NULL list."""
+    fields = [amenities.alias("amenities")]
+    if with_flags:
+        fields += [P.has_item(amenities, label).alias(flag) for label, flag in TRACKED_AMENITIES]
+    return F.when(amenities.isNotNull(), F.struct(*fields))
+
+
 def with_amenities_in_force(nights: DataFrame, baselines: DataFrame, spans: DataFrame,
-                            null_date_uses_baseline: bool) -> DataFrame:
-    """Add ``amenities``: the covering span's list, else the baseline, else NULL.
+                            null_date_uses_baseline: bool, with_flags: bool = False) -> DataFrame:
+    """Add ``amenities`` (and optionally its flags): the covering span's list, else the baseline.
 
     An empty span list is kept. A span with a NULL (malformed) list falls back to
     the baseline, not to an earlier span. A NULL date matches no span; whether it
     then takes the baseline is the caller's choice.
+
+    Flags are evaluated once per span and once per baseline, where the lists
+    live, and carried to the nights by the joins: nights far outnumber spans, so
+    no list is scanned once per night.
     """
-    known_spans = spans.where(F.col("amenities").isNotNull() & F.col("valid_from").isNotNull())
-    joined = nights.join(baselines, "listing_id", "left")
-    joined = temporal.point_in_time(joined, known_spans, "listing_id", "date", "amenities",
-                                    out="_span_amenities")
-    amenities = F.coalesce(F.col("_span_amenities"), F.col("baseline_amenities"))
+    known_spans = (spans.where(F.col("amenities").isNotNull() & F.col("valid_from").isNotNull())
+                   .select("listing_id", "valid_from", "valid_to",
+                           _in_force(F.col("amenities"), with_flags).alias("_span")))
+    base = baselines.withColumn("_base", _in_force(F.col("baseline_amenities"), with_flags)).drop(
+        "baseline_amenities")
+    joined = nights.join(base, "listing_id", "left")
+    joined = temporal.point_in_time(joined, known_spans, "listing_id", "date", "_span")
+    chosen = F.coalesce(F.col("_span"), F.col("_base"))
     if not null_date_uses_baseline:
-        amenities = F.when(F.col("date").isNull(), F.lit(None).cast("array<string>")).otherwise(amenities)
-    return joined.withColumn("amenities", amenities).drop("_span_amenities", "baseline_amenities")
+        chosen = F.when(F.col("date").isNotNull(), chosen)
+    out = joined.withColumn("_chosen", chosen).withColumn("amenities", F.col("_chosen.amenities"))
+    if with_flags:
+        for _, flag in TRACKED_AMENITIES:
+            out = out.withColumn(flag, F.col(f"_chosen.{flag}"))
+    return out.drop("_span", "_base", "_chosen")
 
 
 def int_daily_listing_amenities(stg_cal: DataFrame, stg_list: DataFrame, spans: DataFrame) -> DataFrame:
@@ -225,10 +244,9 @@ def fct_daily_listing_performance(stg_cal: DataFrame, stg_list: DataFrame, spans
     neighborhood; a NULL date gets NULL amenities and flags.
     """
     baselines = listing_baselines(stg_list)
-    out = with_amenities_in_force(stg_cal, baselines, spans, null_date_uses_baseline=False)
-    return out.select(
-        "date", "listing_id", "neighborhood", "reservation_id", "is_available", "price",
-        "minimum_nights", "maximum_nights", "amenities", *amenity_flags("amenities"))
+    out = with_amenities_in_force(stg_cal, baselines, spans, null_date_uses_baseline=False,
+                                  with_flags=True)
+    return out.select(*FACT_COLUMNS)
 
 
 def fct_from_daily(stg_cal: DataFrame, daily: DataFrame, dim: DataFrame) -> DataFrame:

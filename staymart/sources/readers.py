@@ -50,8 +50,22 @@ def read_listings(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.LISTINGS)
 
 
+def spread_few_splits(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan has fewer splits than cores.
+
+    Parquet splits at row-group boundaries, so a small file with few row
+    groups would be parsed by few tasks. Large inputs have many splits and are
+    returned unchanged; only a small input pays for the round-robin shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_calendar(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, schemas.CALENDAR)
+    """The raw calendar, the largest source; spread over all cores if it has few splits."""
+    return spread_few_splits(read_table(spark, location, schemas.CALENDAR))
 
 
 def read_changelog(spark: SparkSession, location: str) -> DataFrame:
@@ -59,7 +73,7 @@ def read_changelog(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_calendar_delta(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, schemas.CALENDAR_DELTA)
+    return spread_few_splits(read_table(spark, location, schemas.CALENDAR_DELTA))
 
 
 def table_location(source_dir: str, name: str) -> str:
