@@ -62,5 +62,5 @@ def check_changelog_required(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_suite_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 54 declared checks, one outcome row each."""
-    return C.check_suite(Lodging.from_dir(spark, source_dir))
+    """All 54 declared checks, one outcome row each, over models computed once."""
+    return C.check_suite(Lodging.from_dir(spark, source_dir).materialized())

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans import models as M
+from staymart.session import shared_dir
 from staymart.sources import readers
 
 
@@ -88,3 +89,20 @@ class Lodging:
     @cached_property
     def picky_renter_longest_stay(self) -> DataFrame:
         return M.rpt_picky_renter_longest_stay(self.fact)
+
+    def materialized(self) -> "Lodging":
+        """A copy whose shared models are checkpointed to the session's checkpoint folder.
+
+        Jobs that read the same models many times (such as the check suite)
+        then compute each once; the checkpoint also cuts the lineage, so a lost
+        executor re-reads checkpoint files instead of recomputing from the
+        raw sources.
+        """
+        shared_dir(self.spark)
+        stg_cal = self.stg_calendar.checkpoint()
+        stg_changes = self.stg_amenities_changelog
+        spans = M.int_amenities_changelog_spanned(stg_changes).checkpoint()
+        fact = M.fct_daily_listing_performance(stg_cal, self.stg_listings, spans).checkpoint()
+        daily = M.int_daily_listing_amenities(stg_cal, self.stg_listings, spans)
+        return Lodging.with_models(self, stg_calendar=stg_cal, spans=spans, fact=fact,
+                                   daily_amenities=daily)
