@@ -229,11 +229,6 @@ def dim_listings(stg_list: DataFrame) -> DataFrame:
     )
 
 
-def amenity_flags(amenities: Column | str = "amenities") -> list[Column]:
-    """The three nullable tracked-amenity flags of a list column."""
-    return [P.has_item(amenities, label).alias(flag) for label, flag in TRACKED_AMENITIES]
-
-
 def fct_daily_listing_performance(stg_cal: DataFrame, stg_list: DataFrame, spans: DataFrame) -> DataFrame:
     """Every clean calendar night with neighborhood, amenities in force and three flags.
 
@@ -249,26 +244,6 @@ def fct_daily_listing_performance(stg_cal: DataFrame, stg_list: DataFrame, spans
     return out.select(*FACT_COLUMNS)
 
 
-def fct_from_daily(stg_cal: DataFrame, daily: DataFrame, dim: DataFrame) -> DataFrame:
-    """The fact assembled from a stored daily-amenities table and the listing dimension.
-
-    Equal to :func:`fct_daily_listing_performance`; used when those tables are
-    already stored, as in a full build.
-    """
-    nb = dim.groupBy("listing_id").agg(F.min(F.struct(
-        F.col("neighborhood").isNull().alias("m"), F.col("neighborhood"))).alias("_n"))
-    nb = nb.select("listing_id", F.col("_n.neighborhood").alias("neighborhood"))
-    c = stg_cal.alias("c")
-    d = daily.alias("d")
-    joined = (c.join(nb, "listing_id", "left")
-              .join(d, (F.col("c.listing_id") == F.col("d.listing_id")) & (F.col("c.date") == F.col("d.date")),
-                    "left"))
-    return joined.select(
-        F.col("c.date").alias("date"), F.col("c.listing_id").alias("listing_id"), "neighborhood",
-        "reservation_id", "is_available", "price", "minimum_nights", "maximum_nights",
-        F.col("d.amenities").alias("amenities"), *amenity_flags(F.col("d.amenities")))
-
-
 # ---------------------------------------------------------------- reporting
 
 def booked() -> Column:

@@ -43,7 +43,9 @@ def build_all_models(lodging: Lodging, target: str) -> DataFrame:
 
     Tables (clean calendar, spans, daily amenities, fact, three reports) are
     written and read back, so each later model reads stored files and a lost
-    executor recomputes from them, not from the raw sources. Views (clean
+    executor recomputes from them, not from the raw sources. The fact is built
+    from the stored clean calendar and spans directly (it equals the join with
+    the stored daily amenities, without shuffling every night's list again). Views (clean
     listings, clean change log, listing dimension) are published by name. The
     check summary is written to ``target/check_results``; failures never stop
     the build. Returns one row per model with its row count.
@@ -61,7 +63,7 @@ def build_all_models(lodging: Lodging, target: str) -> DataFrame:
                               path("int_amenities_changelog_spanned"))
     daily = sinks.write_table(M.int_daily_listing_amenities(stg_cal, stg_list, spans),
                               path("int_daily_listing_amenities"))
-    fact = sinks.write_clustered(M.fct_from_daily(stg_cal, daily, dim),
+    fact = sinks.write_clustered(M.fct_daily_listing_performance(stg_cal, stg_list, spans),
                                  path("fct_daily_listing_performance"), ["date", "listing_id"])
     revenue = sinks.write_table(M.rpt_amenity_revenue_monthly(fact), path("rpt_amenity_revenue_monthly"))
     pricing = sinks.write_table(M.rpt_neighborhood_pricing_change(fact),
