@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from staymart.session import shared_dir
 
-# A component's diameter bounds the rounds; this stops a pathological input.
-MAX_ROUNDS = 100
-
 
 def smallest_label_components(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """Label every node with the smallest node id of its component.
@@ -35,7 +32,7 @@ def smallest_label_components(memberships: DataFrame, node: str = "node", key: s
     edges = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
     edges = edges.checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         key_label = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel")))
         proposed = (edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("new")))
         updated = (labels.join(proposed, "node", "left")
@@ -45,5 +42,4 @@ def smallest_label_components(memberships: DataFrame, node: str = "node", key: s
         changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new_label").alias("label"))
         if changed == 0:
-            break
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+            return labels.select(F.col("node").alias(node), F.col("label").alias("component"))

@@ -151,8 +151,7 @@ def merge_calendar(location: str, raw_delta: DataFrame, scratch: str) -> DataFra
     spark = raw_delta.sparkSession
     updates = M.stg_calendar(raw_delta)
     existing = read_stored(spark, location, M.CALENDAR_COLUMNS)
-    nights = updates.select("date").distinct()
-    touched = existing.join(nights, existing["date"].eqNullSafe(nights["date"]), "left_semi")
+    touched = sinks.rows_of_partitions(existing, updates, "date")
     merged = M.best_night(touched.unionByName(updates))
     staged = sinks.write_table(merged, scratch)
     sinks.replace_partitions(staged, location, "date", sort_keys=["listing_id"])

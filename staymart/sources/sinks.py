@@ -64,6 +64,28 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str,
      .partitionBy(partition_col).parquet(location))
 
 
+def rows_of_partitions(stored: DataFrame, updates: DataFrame, column: str,
+                       max_values: int = 100_000) -> DataFrame:
+    """Rows of ``stored`` in the partitions whose ``column`` values occur in ``updates``.
+
+    The distinct values are resolved first (partition keys such as nights or
+    hash buckets: a set bounded by the calendar or the bucket count, not by the
+    data size), so the stored table is read with a static partition filter and
+    untouched partitions are never listed or scanned. NULL is matched too.
+    Should there be more than ``max_values`` values, a semi-join on the column
+    gives the same rows without pruning.
+    """
+    values = [r[0] for r in updates.select(column).distinct().limit(max_values + 1).collect()]
+    if len(values) > max_values:
+        keys = updates.select(column).distinct()
+        return stored.join(keys, stored[column].eqNullSafe(keys[column]), "left_semi")
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return stored.where(cond)
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     """Whether a stored table (a folder with a success marker or data files) exists."""
     jvm = spark._jvm
