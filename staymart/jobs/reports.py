@@ -177,6 +177,13 @@ def host_portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rpt_neighborhood_pricing_change_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The neighborhood price report for 2022-01-03 against 2022-07-04, replacing its stored table."""
-    df = _lodging(spark, source_dir).neighborhood_pricing_change(RERUN_PAST, RERUN_RECENT)
-    return sinks.write_table(df, fresh_location(spark, "rpt_neighborhood_pricing_change"))
+    """The neighborhood price report re-run for 2022-01-03 against 2022-07-04.
+
+    The report is first stored for the default dates, then the re-run replaces
+    that stored table in place; the same logic runs with other parameters.
+    """
+    lodging = _lodging(spark, source_dir)
+    location = fresh_location(spark, "rpt_neighborhood_pricing_change")
+    sinks.write_table(lodging.neighborhood_pricing_change(), location)
+    rerun = lodging.neighborhood_pricing_change(RERUN_PAST, RERUN_RECENT)
+    return sinks.write_table(rerun, location)

@@ -85,3 +85,17 @@ def test_build_reports_each_model_row_count(spark, root):
     assert got["int_daily_listing_amenities"] == got["stg_calendar"]
     assert got["rpt_picky_renter_longest_stay"] == lodging.picky_renter_longest_stay.count()
     assert len(got) == 10
+
+
+def test_build_twice_into_one_folder_gives_the_same_tables(spark, root, tmp_path):
+    from staymart.plans import stores
+    lodging = Lodging.from_dir(spark, os.path.join(root, "sf0.001"))
+    first = {r["model"]: r["row_count"] for r in stores.build_all_models(lodging, str(tmp_path)).collect()}
+    fact_1 = spark.read.parquet(str(tmp_path / "fct_daily_listing_performance")).collect()
+    second = {r["model"]: r["row_count"] for r in stores.build_all_models(lodging, str(tmp_path)).collect()}
+    fact_2 = spark.read.parquet(str(tmp_path / "fct_daily_listing_performance")).collect()
+    assert first == second
+    assert_same_rows(fact_1, fact_2)
+    checks = spark.read.parquet(str(tmp_path / "check_results"))
+    assert checks.count() == 54
+    assert {r["outcome"] for r in checks.collect()} <= {"pass", "warn", "error"}
