@@ -187,3 +187,13 @@ def rpt_neighborhood_pricing_change_rerun(spark: SparkSession, source_dir: str)
     sinks.write_table(lodging.neighborhood_pricing_change(), location)
     rerun = lodging.neighborhood_pricing_change(RERUN_PAST, RERUN_RECENT)
     return sinks.write_table(rerun, location)
+
+
+def price_outlier_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nights priced far from their listing's median price."""
+    return R.price_outlier_nights(_lodging(spark, source_dir).stg_calendar)
+
+
+def stay_length_distribution_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays of each length per month of arrival."""
+    return R.stay_length_distribution_monthly(R.reservation_stays(_lodging(spark, source_dir).stg_calendar))

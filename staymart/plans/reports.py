@@ -452,3 +452,35 @@ def host_portfolio_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return out.select("host_id", "listings", "neighborhoods",
                       F.coalesce("booked_nights", F.lit(0)).cast("long").alias("booked_nights"),
                       F.coalesce("revenue", zero_money()).alias("revenue"))
+
+
+# ---------------------------------------------------------------- further audits
+
+# A night's price counts as an outlier when it is this many times above, or
+# below one over this many times, the listing's median nightly price.
+OUTLIER_FACTOR = 5
+
+
+def price_outlier_nights(stg_cal: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Nights whose price is far from the listing's usual price.
+
+    The usual price is the median of the listing's positive clean prices. A
+    night is listed when its price is not positive, or at least ``factor``
+    times above or below that median; such nights are usually currency text
+    read with the wrong separators (``$1.234,00`` read as 1.234) or typing
+    slips. The median is taken per listing, over at most one row per night.
+    """
+    priced = stg_cal.where(F.col("price").isNotNull() & F.col("date").isNotNull())
+    usual = (priced.where(F.col("price") > 0).groupBy("listing_id")
+             .agg(F.median(F.col("price").cast("double")).alias("typical_price")))
+    joined = priced.join(usual, "listing_id", "left")
+    ratio = F.col("price").cast("double") / F.col("typical_price")
+    far = ((F.col("price") <= 0) | (ratio >= F.lit(float(factor))) | (ratio <= F.lit(1.0 / factor)))
+    return joined.where(far).select("listing_id", "date", "price", "typical_price",
+                                    F.when(F.col("typical_price") > 0, ratio).alias("ratio"))
+
+
+def stay_length_distribution_monthly(stays: DataFrame) -> DataFrame:
+    """Number of stays of each length per month of arrival (first night)."""
+    return (stays.groupBy(M.month_of("first_night").alias("month"), "nights")
+            .agg(F.count(F.lit(1)).alias("stays")))
