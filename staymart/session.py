@@ -38,14 +38,17 @@ def build_session(app_name: str = "staymart", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session names none
-    (a local session, as in tests) is a fresh folder made and set on the session.
+    It is read from ``spark.checkpoint.dir``. Only a local session (as in tests)
+    that names none gets a fresh temporary folder; on a cluster the setting is
+    required, since a machine-local folder would not be shared by executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="staymart-")
         spark.conf.set(_CHECKPOINT_KEY, current)
     if sc.getCheckpointDir() is None:

@@ -35,16 +35,20 @@ def write_clustered(df: DataFrame, location: str, keys: Sequence[str]) -> DataFr
     return write_table(ordered, location)
 
 
+def _range_slices(df: DataFrame, partition_col: str, sort_keys: Sequence[str]) -> DataFrame:
+    keys = [partition_col, *sort_keys]
+    return df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+
+
 def write_partitioned(df: DataFrame, location: str, partition_col: str,
                       sort_keys: Sequence[str] = ()) -> DataFrame:
     """Fully replace a table stored with one folder per value of ``partition_col``.
 
-    Rows are shuffled by the partition value first so that each folder is
-    written by few tasks (few files), and sorted within the folder if asked.
+    Rows are range-partitioned by the partition value (then the sort keys), so
+    each task writes a contiguous, sorted slice: a small partition is written by
+    one task as one file, and a very large one is split over several tasks.
     """
-    shaped = df.repartition(F.col(partition_col))
-    if sort_keys:
-        shaped = shaped.sortWithinPartitions(partition_col, *sort_keys)
+    shaped = _range_slices(df, partition_col, sort_keys)
     (shaped.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(location))
     return df.sparkSession.read.parquet(location)
@@ -57,9 +61,7 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str,
     Uses Spark's dynamic partition overwrite: other partitions are untouched.
     Writing the same rows again gives the same table.
     """
-    shaped = df.repartition(F.col(partition_col))
-    if sort_keys:
-        shaped = shaped.sortWithinPartitions(partition_col, *sort_keys)
+    shaped = _range_slices(df, partition_col, sort_keys)
     (shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(location))
 
