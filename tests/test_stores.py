@@ -99,3 +99,34 @@ def test_build_twice_into_one_folder_gives_the_same_tables(spark, root, tmp_path
     checks = spark.read.parquet(str(tmp_path / "check_results"))
     assert checks.count() == 54
     assert {r["outcome"] for r in checks.collect()} <= {"pass", "warn", "error"}
+
+
+def _partition_files(location: str) -> dict:
+    out = {}
+    for part in os.listdir(location):
+        folder = os.path.join(location, part)
+        if part.startswith("date=") and os.path.isdir(folder):
+            out[part] = sorted((f, os.stat(os.path.join(folder, f)).st_mtime_ns)
+                               for f in os.listdir(folder) if f.endswith(".parquet"))
+    return out
+
+
+def test_refresh_keeps_old_partitions_and_is_idempotent(spark, root, tmp_path):
+    from staymart.plans import stores
+    source, lodging, delta = _sources(spark, root)
+    target = str(tmp_path / "fact")
+    stores.refresh_fact(lodging, target)
+    before = _partition_files(target)
+    last = max(dt.date.fromisoformat(p[len("date="):]) for p in before if p != "date=__HIVE_DEFAULT_PARTITION__")
+    cutoff = last - dt.timedelta(days=3)
+    later = Lodging(lodging.listings, lodging.calendar.unionByName(delta), lodging.changelog)
+    once = stores.refresh_fact(later, target).collect()
+    after = _partition_files(target)
+    for part, files in before.items():
+        day = part[len("date="):]
+        if day == "__HIVE_DEFAULT_PARTITION__" or dt.date.fromisoformat(day) < cutoff:
+            assert after[part] == files, part
+    # A second refresh with the same sources computes the cutoff from the new last night;
+    # the stored rows stay the same.
+    twice = stores.refresh_fact(later, target).collect()
+    assert_same_rows(once, twice)
