@@ -23,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def whole_billionths(c: Column | str) -> Column:
     """A decimal with at most nine fractional digits as a whole number of billionths."""
-    return (_col(c) * F.lit(_SCALE)).cast(_WHOLE)
+    return (_col(c) * F.lit(_SCALE)).try_cast(_WHOLE)
 
 
 def percent_of_whole(num: Column, den: Column) -> Column:
@@ -34,8 +34,10 @@ def percent_of_whole(num: Column, den: Column) -> Column:
     n = num.cast(_WHOLE)
     d = den.cast(_WHOLE)
     top = F.abs(n) * F.lit(2000) + F.abs(d)
-    bottom = F.abs(d) * F.lit(2)
-    tenths = ((top - top % bottom) / bottom).cast("long")
+    # A zero denominator gives NULL below; the divisor itself is never zero, so no
+    # evaluation order can raise a division-by-zero error.
+    bottom = F.when(d == 0, F.lit(2)).otherwise(F.abs(d) * F.lit(2))
+    tenths = ((top - top % bottom) / bottom).try_cast("long")
     sign = (F.signum(n) * F.signum(d)).cast("int")
     value = (sign * tenths).cast("double") / F.lit(10.0)
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(value)

@@ -278,7 +278,7 @@ def revenue_shares(per: DataFrame) -> DataFrame:
 
 def average(total: str, n: str) -> Column:
     """Average as a double from an exact decimal sum and a count; NULL for no values."""
-    return F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n).cast("double"))
+    return F.try_divide(F.col(total).cast("double"), F.col(n).cast("double"))
 
 
 def rpt_neighborhood_pricing_change(fact: DataFrame, past: dt.date = DEFAULT_PAST,

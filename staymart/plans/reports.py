@@ -388,9 +388,10 @@ def daily_market_kpis(fact: DataFrame) -> DataFrame:
         F.count_if((F.col("is_available") == F.lit(False)) & ~M.booked()).alias("blocked"),
         booked_revenue().alias("revenue"),
         F.count_if(M.booked() & F.col("price").isNotNull()).alias("_priced"))
-    adr = F.when(F.col("_priced") > 0, F.col("revenue").cast("double") / F.col("_priced"))
+    adr = F.try_divide(F.col("revenue").cast("double"), F.col("_priced").cast("double"))
     return agg.select("date", "listed", "available", "booked", "blocked", "revenue",
-                      adr.alias("adr"), (F.col("booked") / F.col("listed")).alias("occupancy"))
+                      adr.alias("adr"),
+                      F.try_divide(F.col("booked").cast("double"), F.col("listed").cast("double")).alias("occupancy"))
 
 
 def monthly_occupancy_by_neighborhood(fact: DataFrame) -> DataFrame:
@@ -474,7 +475,7 @@ def price_outlier_nights(stg_cal: DataFrame, factor: float = OUTLIER_FACTOR) ->
     usual = (priced.where(F.col("price") > 0).groupBy("listing_id")
              .agg(F.median(F.col("price").cast("double")).alias("typical_price")))
     joined = priced.join(usual, "listing_id", "left")
-    ratio = F.col("price").cast("double") / F.col("typical_price")
+    ratio = F.try_divide(F.col("price").cast("double"), F.col("typical_price"))
     far = ((F.col("price") <= 0) | (ratio >= F.lit(float(factor))) | (ratio <= F.lit(1.0 / factor)))
     return joined.where(far).select("listing_id", "date", "price", "typical_price",
                                     F.when(F.col("typical_price") > 0, ratio).alias("ratio"))
