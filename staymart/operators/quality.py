@@ -105,16 +105,18 @@ class Check:
         )
 
 
-def summarize(checks: Sequence[Check]) -> DataFrame:
+def summarize(checks: Sequence[Check], counted: Sequence[DataFrame] = ()) -> DataFrame:
     """One row per check: relation, check, column, severity, failures and outcome.
 
-    The outcome is ``pass`` without failures, else the check's severity
-    (``warn`` or ``error``).
+    ``counted`` holds failure counts already computed in that shape (such as
+    many row checks of one relation counted in a single pass). The outcome is
+    ``pass`` without failures, else the check's severity (``warn`` or ``error``).
     """
-    if not checks:
+    parts = list(counted) + [c.failures() for c in checks]
+    if not parts:
         raise ValueError("no checks to summarize")
-    out = checks[0].failures()
-    for c in checks[1:]:
-        out = out.unionByName(c.failures())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.withColumn(
         "outcome", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))

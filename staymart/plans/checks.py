@@ -199,16 +199,10 @@ def declared_relations(lodging) -> list[Relation]:
 def check_suite(lodging) -> DataFrame:
     """Run every declared check: one row per check with its outcome (pass, warn or error).
 
-    Columns: relation, check, column, severity, failures, outcome.
+    Columns: relation, check, column, severity, failures, outcome. Row checks of
+    a relation are counted together in one pass over it.
     """
-    parts: list[DataFrame] = []
-    for rel in declared_relations(lodging):
-        s = rel.summary()
-        if s is not None:
-            parts.append(s)
-        parts.extend(c.failures() for c in rel.grouped)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn(
-        "outcome", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+    relations = declared_relations(lodging)
+    counted = [s for s in (rel.summary() for rel in relations) if s is not None]
+    grouped = [c for rel in relations for c in rel.grouped]
+    return Q.summarize(grouped, counted)
