@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -107,3 +108,39 @@ def test_spans_never_overlap_and_cover_from_first_change(spark, events):
             assert a[2] == dt.date(9999, 12, 31)
     if spans:
         assert spans[-1][2] == dt.date(9999, 12, 31)
+
+
+# Made-up amenity texts for this test: generated JSON arrays and near misses.
+_item_text = st.text(alphabet=st.sampled_from(list("aZ é\t –\"\\/{}[],:")), max_size=6)
+_items = st.lists(st.one_of(st.none(), _item_text), max_size=5)
+
+
+def _expected_list(text):
+    from staymart.functions.parsing import WHITE_SPACE
+    if text is None:
+        return None
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(value, list) or not all(v is None or isinstance(v, str) for v in value):
+        return None
+    stripped = [v.strip(WHITE_SPACE) for v in value if v is not None]
+    return [v for v in stripped if v != ""]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(
+    _items.map(lambda xs: json.dumps(xs)),
+    _items.map(lambda xs: json.dumps(xs, ensure_ascii=False)),
+    _items.map(lambda xs: json.dumps(xs) + " x"),
+    _items.map(lambda xs: json.dumps(xs).replace('"', "'")),
+    _items.map(lambda xs: json.dumps(xs)[:-1]),
+    st.text(max_size=8),
+    st.none()), min_size=1, max_size=25))
+def test_amenity_list_parsing_matches_a_json_parser(spark, texts):
+    from staymart.functions.parsing import parse_amenity_list
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["a"] for r in df.select("i", parse_amenity_list("t").alias("a")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _expected_list(t), repr(t)
