@@ -13,6 +13,7 @@ Parquet scan: Catalyst still pushes filters and prunes columns into it.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,22 +51,31 @@ def read_listings(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.LISTINGS)
 
 
-def spread_few_splits(df: DataFrame) -> DataFrame:
+def spread_few_splits(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Spread rows over all cores when the scan has fewer splits than cores.
 
     Parquet splits at row-group boundaries, so a small file with few row
     groups would be parsed by few tasks. Large inputs have many splits and are
-    returned unchanged; only a small input pays for the round-robin shuffle.
+    returned unchanged: there, each task combines repeated keys before the
+    shuffle. A small input is spread by ``keys`` (the keys its main consumer
+    groups on), so that consumer needs no second shuffle; without keys it is
+    spread round-robin.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    if keys:
+        return df.repartition(cores, *[F.col(k) for k in keys])
+    return df.repartition(cores)
+
+
+# Rows of one calendar night are grouped together by the cleaning step.
+CALENDAR_KEYS = ("listing_id", "date")
 
 
 def read_calendar(spark: SparkSession, location: str) -> DataFrame:
     """The raw calendar, the largest source; spread over all cores if it has few splits."""
-    return spread_few_splits(read_table(spark, location, schemas.CALENDAR))
+    return spread_few_splits(read_table(spark, location, schemas.CALENDAR), CALENDAR_KEYS)
 
 
 def read_changelog(spark: SparkSession, location: str) -> DataFrame:
@@ -73,7 +83,7 @@ def read_changelog(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_calendar_delta(spark: SparkSession, location: str) -> DataFrame:
-    return spread_few_splits(read_table(spark, location, schemas.CALENDAR_DELTA))
+    return spread_few_splits(read_table(spark, location, schemas.CALENDAR_DELTA), CALENDAR_KEYS)
 
 
 def table_location(source_dir: str, name: str) -> str:

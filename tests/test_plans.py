@@ -45,8 +45,13 @@ def test_every_window_is_partitioned(lodging):
                 assert not re.search(r"\], \[\], \[", line), (name, line)
 
 
-def test_one_row_per_night_combines_before_the_shuffle(lodging):
-    plan = _plan(lodging.stg_calendar)
+def test_one_row_per_night_combines_before_the_shuffle(spark, root):
+    from staymart.plans import models as M
+    from staymart.sources import readers, schemas
+    # The path of a large input: the scan is used as it is, with no spreading.
+    raw = readers.read_table(spark, readers.table_location(os.path.join(root, "sf0.001"), "calendar"),
+                             schemas.CALENDAR)
+    plan = _plan(M.stg_calendar(raw))
     partial = plan.find("partial_max")
     shuffle = plan.find("Exchange hashpartitioning(listing_id")
     assert partial > 0 and shuffle > 0
@@ -54,6 +59,12 @@ def test_one_row_per_night_combines_before_the_shuffle(lodging):
     assert partial > shuffle
 
 
+def test_small_input_is_spread_by_night_and_shuffled_once(lodging):
+    plan = _plan(lodging.stg_calendar)
+    assert plan.count("Exchange") == 1
+    assert "Exchange hashpartitioning(listing_id" in plan
+
+
 def test_span_lookup_is_an_equi_join_on_the_listing(lodging):
     plan = _plan(lodging.fact)
     assert re.search(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[listing_id", plan)
