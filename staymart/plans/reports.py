@@ -161,13 +161,14 @@ def calendar_rejects(calendar: DataFrame) -> DataFrame:
     """
     raw_cols = ["listing_id", "date", "available", "price"]
     raw = calendar.select(*raw_cols, "reservation_id", "minimum_nights", "maximum_nights")
-    nulls = raw.where(F.col("listing_id").isNull()).select(*raw_cols, F.lit("null_listing_id").alias("reason"))
-    keyed = raw.where(F.col("listing_id").isNotNull())
+    no_id = F.col("listing_id").isNull()
     reasons = F.array(
-        F.when(P.parse_flag("available").isNull(), F.lit("unparsed_available")),
-        F.when(P.parse_money("price").isNull(), F.lit("unparsed_price")),
+        F.when(no_id, F.lit("null_listing_id")),
+        F.when(~no_id & P.parse_flag("available").isNull(), F.lit("unparsed_available")),
+        F.when(~no_id & P.parse_money("price").isNull(), F.lit("unparsed_price")),
     )
-    unparsed = keyed.select(*raw_cols, F.explode(F.filter(reasons, lambda x: x.isNotNull())).alias("reason"))
+    per_row = raw.select(*raw_cols, F.explode(F.filter(reasons, lambda x: x.isNotNull())).alias("reason"))
+    keyed = raw.where(F.col("listing_id").isNotNull())
     ranked = keyed.select(
         "listing_id", "date",
         P.parse_money("price").alias("_price"), "reservation_id",
@@ -178,7 +179,7 @@ def calendar_rejects(calendar: DataFrame) -> DataFrame:
     dropped = dedupe.losers(ranked, ["listing_id", "date"], ranking, payload)
     dup = dropped.select("listing_id", "date", F.col("_raw_available").alias("available"),
                          F.col("_raw_price").alias("price"), F.lit("duplicate").alias("reason"))
-    return nulls.unionByName(unparsed).unionByName(dup)
+    return per_row.unionByName(dup)
 
 
 # ---------------------------------------------------------------- change-log audits
