@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.llm.bpe import encode_words
+from staymart.llm.decontaminate import find_leaks
+from staymart.llm.license_scan import scan_licenses
+from staymart.llm.pii import KINDS, personal_data
+from staymart.llm.pii import train as train_pii
 from staymart.llm.storage import read_table, stored
 from staymart.llm.token_store import read_tokens, write_tokens
 from staymart.llm.toxicity import toxicity, train
@@ -63,3 +67,28 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     index = stored(write_archives(read_table(spark, source_dir, "pages"), folder), "archive-index")
     return read_records(index, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of documents that repeat a benchmark item, exactly or with few edits."""
+    return find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices in all documents, with the license each one means."""
+    return scan_licenses(read_table(spark, source_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict spans, and all spans."""
+    docs = read_table(spark, source_dir, "documents")
+    found = docs.select("doc_id", personal_data("text", train_pii(docs)).alias("found"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    strict = F.filter("found", lambda s: s.strict)
+    kinds = strict["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"))
