@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymart.llm.ann_graph import build_index, search
 from staymart.llm.bpe import encode_words
 from staymart.llm.decontaminate import find_leaks
 from staymart.llm.license_scan import scan_licenses
@@ -92,3 +93,10 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"),
                         joined(F.col("found")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest rows to every fiftieth embedding."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    index = stored(build_index(vectors), "vector-index")
+    return search(index, vectors.where(F.col("vec_id") % 50 == 0))
