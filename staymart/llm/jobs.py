@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staymart.llm.ann_graph import build_index, search
 from staymart.llm.bpe import encode_words
 from staymart.llm.decontaminate import find_leaks
+from staymart.llm.jaccard_join import near_duplicates
 from staymart.llm.license_scan import scan_licenses
 from staymart.llm.pii import KINDS, personal_data
 from staymart.llm.pii import train as train_pii
@@ -100,3 +101,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = read_table(spark, source_dir, "embeddings")
     index = stored(build_index(vectors), "vector-index")
     return search(index, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document: four-word shingles, 85 % alike."""
+    return near_duplicates(read_table(spark, source_dir, "documents"), words=4, percent=85)
