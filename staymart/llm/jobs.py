@@ -18,6 +18,7 @@ from staymart.llm.license_scan import scan_licenses
 from staymart.llm.pii import KINDS, personal_data
 from staymart.llm.pii import train as train_pii
 from staymart.llm.storage import read_table, stored
+from staymart.llm.suffix_index import remove_repeats
 from staymart.llm.token_store import read_tokens, write_tokens
 from staymart.llm.toxicity import toxicity, train
 from staymart.llm.warc import read_records, write_archives
@@ -106,3 +107,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document: four-word shingles, 85 % alike."""
     return near_duplicates(read_table(spark, source_dir, "documents"), words=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return remove_repeats(read_table(spark, source_dir, "documents")).drop("removed")
