@@ -15,18 +15,22 @@ import json
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Unicode white space; str.split() also cuts at the four separators \x1c to \x1f.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _KEPT = 200_000
+#: Rows that are encoded before their results go back to Spark.
+_SLICE = 256
 
 
 class _Recent(dict):
@@ -144,19 +148,26 @@ def _encoder(spec: str) -> WordEncoder:
     return WordEncoder(spec)
 
 
-def encode_words(spark: SparkSession, text: Column | str, vocabulary: str) -> Column:
-    """Encode and decode a text column: a struct of ``ids`` (array of int) and ``decoded`` (string).
+def encode_words(docs: DataFrame, vocabulary: str, keep: list[str], text_col: str = "text") -> DataFrame:
+    """Encode a text column and decode it again: the columns ``keep``, ``ids`` (array of int) and ``decoded``.
 
     ``vocabulary`` is the path of the vocabulary file on the machine that runs the driver.
     Null and empty texts give an empty array and an empty string.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        spec = spark.sparkContext.broadcast(file.read())
+        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+    rows = docs.select(*keep, F.col(text_col).alias("_text"))
+    schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL("ids array<int>, decoded string").fields])
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
-        ids = [encoder.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]}, columns=["ids", "decoded"])
-
-    return both(text)
+        for batch in batches:
+            for at in range(0, len(batch), _SLICE):
+                part = batch.slice(at, _SLICE)
+                ids = [encoder.encode(t) for t in part.column(len(keep)).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                     pa.array([encoder.decode(i) for i in ids], pa.string())], names=schema.names)
+
+    return rows.mapInArrow(both, schema)

@@ -48,12 +48,11 @@ def encode_documents(spark: SparkSession, source_dir: str, vocabulary: str | Non
     """Byte-pair ids of every document and their decoded text, as digests."""
     path = vocabulary or tokenizer_path("word_bpe_49k.json")
     docs = read_table(spark, source_dir, "documents")
-    coded = docs.select("doc_id", encode_words(spark, "text", path).alias("coded"))
-    return coded.select(
+    return encode_words(docs, path, keep=["doc_id"]).select(
         "doc_id",
-        F.size("coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(F.col("coded.decoded"), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

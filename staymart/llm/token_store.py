@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,10 +38,12 @@ BASE = 1 << 24
 BLOCK_IDS = 1 << 20
 _BLOCKS = ("shard int, block int, first_token long, n_tokens long, doc_ids array<long>, "
            "doc_ends array<long>, rules binary, lengths binary, symbols binary")
-_SPACE = "\t-\r \x85\xa0  -     　"
+_KEPT_PIECES = 500_000
+
+
+_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or a run of white space without the last one that a word takes.
 _PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_KEPT_PIECES = 300_000
 
 
 class PieceEncoder:
@@ -55,16 +58,26 @@ class PieceEncoder:
         added = self._tokenizer.get_added_tokens_decoder()
         self._special = {t.content: np.uint32(i).tobytes() for i, t in added.items()}
         self._cut = re.compile("(" + ("|".join(map(re.escape, self._special)) or "(?!)") + ")")
+        self._split = _PIECE.findall
         self._kept: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def _pieces(self, text: str) -> list[str]:
+        parts = self._cut.split(text)
+        if len(parts) == 1:
+            return self._split(text)
+        return [p for part in parts for p in ([part] if part in self._special else self._split(part))]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [[p for part in self._cut.split(t)
-                   for p in ([part] if part in self._special else _PIECE.findall(part))] for t in texts]
+        pieces = [self._pieces(t) for t in texts]
         if len(self._kept) > _KEPT_PIECES:
-            self._kept = {}
-        new = list({p for own in pieces for p in own if p not in self._kept})
+            self._kept, self._older = {}, self._kept
+        needed = set().union(*pieces) - self._kept.keys()
+        known = needed & self._older.keys()
+        self._kept.update(zip(known, map(self._older.__getitem__, known)))
+        new = list(needed - known)
         for piece, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._kept[piece] = np.array(coded.ids, np.uint32).tobytes()
+            self._kept[piece] = array("I", coded.ids).tobytes()
         return [np.frombuffer(b"".join(map(self._kept.__getitem__, own)), np.uint32) for own in pieces]
 
 
