@@ -187,30 +187,44 @@ def repeated_ranges(texts: DataFrame, length: int, batches: int) -> DataFrame:
         .select("_key", "low", "high").distinct()
 
     several = spans.groupBy("head").agg(F.count("*").alias("_spans")).where("_spans > 1").select("head")
-    open_ = spans.join(several, "head").groupBy("place._key").agg(
-        F.collect_list(F.struct("place.low", "place.high", (F.col("n") == 1).alias("open"))).alias("spans"))
-    windows = stored(_windows(texts, stored(open_, "open-spans"), length), "suffix-windows")
-    again = windows.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
-    single = windows.where("open").join(again, "print").select("_key", F.col("at").alias("low"), F.col("at").alias("high"))
+    open_ = stored(spans.join(several, "head").groupBy("place._key").agg(
+        F.collect_list(F.struct("place.low", "place.high", (F.col("n") == 1).alias("open"))).alias("spans")), "open-spans")
+    held = _texts_of(texts, BitSet(open_, "_key")).where("_text is not null").dropDuplicates(["_key"]) \
+        .join(open_, "_key").select("_key", "_text", "spans")
+    held = stored(held, "open-texts")
+    # Windows are cut twice, so that only those that do repeat are stored and joined.
+    again = stored(_windows(held, length).groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"),
+                   "repeated-windows")
+    single = _windows(held, length, BitSet(again, "print")).where("open").join(again, "print") \
+        .select("_key", F.col("at").alias("low"), F.col("at").alias("high"))
     return whole.unionByName(single)
 
 
-def _windows(texts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """The windows of some spans, one row each: print, _key, at, open."""
+def _windows(held: DataFrame, length: int, among: BitSet | None = None) -> DataFrame:
+    """The windows of some texts' spans, one row each: print, _key, at, open; only ``among`` some prints if given."""
+    names = ("print", "_key", "at", "open")
+
     def cut(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: list[tuple[np.ndarray, ...]] = []
+        size = 0
         for batch in rows:
             for key, text, own in zip(batch["_key"], batch["_text"], batch["spans"]):
                 data = _utf8(text)
-                prints = [window_prints(data, s["low"], s["high"], length) for s in own]
-                sizes = [len(p) for p in prints]
-                yield pd.DataFrame({
-                    "print": np.concatenate(prints).view(np.int64), "_key": key,
-                    "at": np.concatenate([np.arange(s["low"], s["high"] + 1) for s in own]),
-                    "open": np.repeat([s["open"] for s in own], sizes)})
-
-    return _texts_of(texts, BitSet(spans, "_key")).where("_text is not null").dropDuplicates(["_key"]) \
-        .join(spans, "_key").select("_key", "_text", "spans") \
-        .mapInPandas(cut, "print long, _key long, at int, open boolean")
+                for span in own:
+                    prints = window_prints(data, span["low"], span["high"], length)
+                    at = np.arange(span["low"], span["high"] + 1)
+                    if among is not None:
+                        kept = among.has(prints)
+                        prints, at = prints[kept], at[kept]
+                    parts.append((prints.view(np.int64), np.full(len(at), key), at, np.full(len(at), span["open"])))
+                    size += len(at)
+                if size >= 50_000:
+                    yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+                    parts, size = [], 0
+        if parts:
+            yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts)))))
+
+    return held.mapInPandas(cut, "print long, _key long, at int, open boolean")
 
 
 def _texts_of(texts: DataFrame, keys: BitSet) -> DataFrame:
