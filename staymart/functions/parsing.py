@@ -20,7 +20,7 @@ WHITE_SPACE = "".join(chr(c) for c in (
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 # A plain signed decimal number: digits with an optional fraction, or a bare fraction.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 MONEY_TYPE = "decimal(38,9)"
 
@@ -35,7 +35,7 @@ _JSON_ITEM = rf"(?:{_JSON_STRING}|null)"
 FLAT_STRING_ARRAY = (
     rf"^{_JSON_SPACE}\[{_JSON_SPACE}"
     rf"(?:{_JSON_ITEM}(?:{_JSON_SPACE},{_JSON_SPACE}{_JSON_ITEM})*+{_JSON_SPACE})?"
-    rf"\]{_JSON_SPACE}$"
+    rf"\]{_JSON_SPACE}\z"
 )
 
 

@@ -113,11 +113,12 @@ def refresh_fact(lodging: Lodging, location: str,
     spark = lodging.spark
     if not sinks.table_exists(spark, location):
         return store_fact_by_day(lodging.fact, location)
+    sinks.finish_swap(spark, location, "date", sort_keys=["listing_id"])
     cutoff = refresh_cutoff(read_stored(spark, location, M.FACT_COLUMNS), lookback_days)
     if cutoff is None:
         return store_fact_by_day(lodging.fact, location)
     recent = lodging.fact.where(F.col("date") >= F.lit(cutoff))
-    sinks.replace_partitions(recent, location, "date", sort_keys=["listing_id"])
+    sinks.swap_partitions(recent, location, "date", sort_keys=["listing_id"])
     return read_stored(spark, location, M.FACT_COLUMNS)
 
 
@@ -138,23 +139,23 @@ def store_calendar_by_day(stg_cal: DataFrame, location: str) -> DataFrame:
     return read_stored(stg_cal.sparkSession, location, M.CALENDAR_COLUMNS)
 
 
-def merge_calendar(location: str, raw_delta: DataFrame, scratch: str) -> DataFrame:
+def merge_calendar(location: str, raw_delta: DataFrame) -> DataFrame:
     """Merge a later raw calendar extract into a stored clean calendar, in place by key.
 
     The result equals the clean calendar of the old and new raw rows together:
     a night present in both keeps the better-ranked row, new nights are added
     and other nights are unchanged. Only the night partitions the extract
-    touches are read and rewritten; the merged rows are staged under
-    ``scratch`` first, because a partition cannot be overwritten while it is
-    being read. Merging the same extract twice changes nothing.
+    touches are read and rewritten; the merged rows are stored beside the table
+    first, so a merge that was stopped is completed by the next one. Merging the same
+    extract twice changes nothing.
     """
     spark = raw_delta.sparkSession
+    sinks.finish_swap(spark, location, "date", sort_keys=["listing_id"])
     updates = M.stg_calendar(raw_delta)
     existing = read_stored(spark, location, M.CALENDAR_COLUMNS)
     touched = sinks.rows_of_partitions(existing, updates, "date")
     merged = M.best_night(touched.unionByName(updates))
-    staged = sinks.write_table(merged, scratch)
-    sinks.replace_partitions(staged, location, "date", sort_keys=["listing_id"])
+    sinks.swap_partitions(merged, location, "date", sort_keys=["listing_id"])
     return read_stored(spark, location, M.CALENDAR_COLUMNS)
 
 

@@ -12,7 +12,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "staymart", master: str | None = None,
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """A session tuned for this library: AQE on, UTC clock, no web UI.
 
     On a cluster, pass ``master=None`` and let spark-submit decide; the number of
@@ -21,9 +21,10 @@ def build_session(app_name: str = "staymart", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -47,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not current:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="staymart-")
         spark.conf.set(_CHECKPOINT_KEY, current)

@@ -13,33 +13,38 @@ Parquet scan: Catalyst still pushes filters and prunes columns into it.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staymart.sources import schemas
 
 
+class MissingColumns(ValueError):
+    """A source lacks declared columns."""
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns from ``df``, cast to the declared types.
 
-    A declared column that the data lacks becomes a typed NULL, so a source
-    missing an optional attribute still produces the full schema.
+    A declared column that the data lacks is an error that names it: reading it as
+    NULL would silently empty every model that needs it.
     """
     present = {f.name.lower(): f for f in df.schema.fields}
-    cols = []
-    for field in schema.fields:
-        found = present.get(field.name.lower())
-        if found is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif found.dataType == field.dataType:
-            cols.append(F.col(f"`{found.name}`").alias(field.name))
-        else:
-            cols.append(F.col(f"`{found.name}`").cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise MissingColumns(f"missing columns: {', '.join(missing)}; found: {', '.join(df.columns)}")
+    return df.select(*[_cast(present[f.name.lower()], f) for f in schema.fields])
+
+
+def _cast(found: T.StructField, declared: T.StructField) -> Column:
+    column = F.col(f"`{found.name}`")
+    if declared.name == "price" and isinstance(found.dataType, (T.FloatType, T.DoubleType)):
+        # As text, large and tiny floating-point numbers would turn into "1.25E7".
+        column = column.try_cast("decimal(38,9)")
+    return column.cast(declared.dataType).alias(declared.name)
 
 
 def read_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
@@ -51,31 +56,9 @@ def read_listings(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.LISTINGS)
 
 
-def spread_few_splits(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Spread rows over all cores when the scan has fewer splits than cores.
-
-    Parquet splits at row-group boundaries, so a small file with few row
-    groups would be parsed by few tasks. Large inputs have many splits and are
-    returned unchanged: there, each task combines repeated keys before the
-    shuffle. A small input is spread by ``keys`` (the keys its main consumer
-    groups on), so that consumer needs no second shuffle; without keys it is
-    spread round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
-        return df
-    if keys:
-        return df.repartition(cores, *[F.col(k) for k in keys])
-    return df.repartition(cores)
-
-
-# Rows of one calendar night are grouped together by the cleaning step.
-CALENDAR_KEYS = ("listing_id", "date")
-
-
 def read_calendar(spark: SparkSession, location: str) -> DataFrame:
-    """The raw calendar, the largest source; spread over all cores if it has few splits."""
-    return spread_few_splits(read_table(spark, location, schemas.CALENDAR), CALENDAR_KEYS)
+    """The raw calendar, the largest source."""
+    return read_table(spark, location, schemas.CALENDAR)
 
 
 def read_changelog(spark: SparkSession, location: str) -> DataFrame:
@@ -83,7 +66,7 @@ def read_changelog(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_calendar_delta(spark: SparkSession, location: str) -> DataFrame:
-    return spread_few_splits(read_table(spark, location, schemas.CALENDAR_DELTA), CALENDAR_KEYS)
+    return read_table(spark, location, schemas.CALENDAR_DELTA)
 
 
 def table_location(source_dir: str, name: str) -> str:

@@ -66,21 +66,43 @@ def replace_partitions(df: DataFrame, location: str, partition_col: str,
      .partitionBy(partition_col).parquet(location))
 
 
-def rows_of_partitions(stored: DataFrame, updates: DataFrame, column: str,
-                       max_values: int = 100_000) -> DataFrame:
+def swap_partitions(df: DataFrame, location: str, partition_col: str, sort_keys: Sequence[str] = ()) -> None:
+    """Replace the partitions for which ``df`` has rows, so that a stop can't lose any.
+
+    The complete rows are stored beside the table first. After a stop,
+    :func:`finish_swap` replaces the partitions from there.
+    """
+    pending = write_table(df, _pending(location))
+    replace_partitions(pending, location, partition_col, sort_keys)
+    _settle(pending, location)
+
+
+def finish_swap(spark: SparkSession, location: str, partition_col: str, sort_keys: Sequence[str] = ()) -> None:
+    """Complete a swap that was stopped; call it before reading a table that swaps maintain."""
+    if is_complete(spark, _pending(location)):
+        pending = spark.read.parquet(_pending(location))
+        if not pending.isEmpty():
+            replace_partitions(pending, location, partition_col, sort_keys)
+            _settle(pending, location)
+
+
+def _pending(location: str) -> str:
+    return f"{location.rstrip('/')}_pending"
+
+
+def _settle(pending: DataFrame, location: str) -> None:
+    """An empty table says that nothing is pending."""
+    pending.sparkSession.createDataFrame([], pending.schema).write.mode("overwrite").parquet(_pending(location))
+
+
+def rows_of_partitions(stored: DataFrame, updates: DataFrame, column: str) -> DataFrame:
     """Rows of ``stored`` in the partitions whose ``column`` values occur in ``updates``.
 
-    The distinct values are resolved first (partition keys such as nights or
-    hash buckets: a set bounded by the calendar or the bucket count, not by the
-    data size), so the stored table is read with a static partition filter and
-    untouched partitions are never listed or scanned. NULL is matched too.
-    Should there be more than ``max_values`` values, a semi-join on the column
-    gives the same rows without pruning.
+    The distinct values are resolved first: partition keys such as nights or hash
+    buckets, a set bounded by the table's partitions. The stored table is then read
+    with a static partition filter. NULL is matched too.
     """
-    values = [r[0] for r in updates.select(column).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        keys = updates.select(column).distinct()
-        return stored.join(keys, stored[column].eqNullSafe(keys[column]), "left_semi")
+    values = [r[0] for r in updates.select(column).distinct().toLocalIterator()]
     known = [v for v in values if v is not None]
     cond = F.col(column).isin(known) if known else F.lit(False)
     if len(known) < len(values):
@@ -88,6 +110,12 @@ def rows_of_partitions(stored: DataFrame, updates: DataFrame, column: str,
     return stored.where(cond)
 
 
+def is_complete(spark: SparkSession, location: str) -> bool:
+    """Whether the job that wrote the table at ``location`` finished."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location, "_SUCCESS")
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path))
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     """Whether a stored table (a folder with a success marker or data files) exists."""
     jvm = spark._jvm

@@ -47,10 +47,8 @@ def test_every_window_is_partitioned(lodging):
 
 def test_one_row_per_night_combines_before_the_shuffle(spark, root):
     from staymart.plans import models as M
-    from staymart.sources import readers, schemas
-    # The path of a large input: the scan is used as it is, with no spreading.
-    raw = readers.read_table(spark, readers.table_location(os.path.join(root, "sf0.001"), "calendar"),
-                             schemas.CALENDAR)
+    from staymart.sources import readers
+    raw = readers.read_calendar(spark, readers.table_location(os.path.join(root, "sf0.001"), "calendar"))
     plan = _plan(M.stg_calendar(raw))
     partial = plan.find("partial_max")
     shuffle = plan.find("Exchange hashpartitioning(listing_id")
@@ -59,7 +57,7 @@ def test_one_row_per_night_combines_before_the_shuffle(spark, root):
     assert partial > shuffle
 
 
-def test_small_input_is_spread_by_night_and_shuffled_once(lodging):
+def test_clean_calendar_is_shuffled_once(lodging):
     plan = _plan(lodging.stg_calendar)
     assert plan.count("Exchange") == 1
     assert "Exchange hashpartitioning(listing_id" in plan
