@@ -32,12 +32,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.llm.bits import BitSet
 from staymart.llm.storage import stored
 
 GRAM = 80
 _SLICE = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
-_BITS = 26
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -95,24 +95,6 @@ def window_prints(data: bytes, low: int, high: int, length: int) -> np.ndarray:
     return _Slice(data[low:high + length]).of(starts, starts + length)
 
 
-class BitSet:
-    """A set of 64-bit keys in a fixed number of bits; it never misses a member."""
-
-    def __init__(self, keys: DataFrame, key: str):
-        slot = F.shiftrightunsigned(key, 64 - _BITS)
-        words = keys.groupBy(F.shiftright(slot, 6).cast("int").alias("word")) \
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({key}, {64 - _BITS}) & 63 as int))"))
-                 .alias("bits")).toPandas()  # at most 2 ** (_BITS - 6) rows
-        table = np.zeros(1 << (_BITS - 6), np.int64)
-        table[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64)
-        self._table = keys.sparkSession.sparkContext.broadcast(table)
-
-    def has(self, keys: np.ndarray) -> np.ndarray:
-        slots = keys.view(np.uint64) >> np.uint64(64 - _BITS)
-        word = self._table.value[(slots >> np.uint64(6)).astype(np.int64)].view(np.uint64)
-        return (word >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 class SuffixIndex:
     """Suffix arrays of earlier batches, each a stored table of distinct fingerprints with its rank."""
 

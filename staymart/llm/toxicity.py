@@ -12,6 +12,7 @@ Null and empty texts have one empty window and no hits, so they get the lowest s
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 
@@ -159,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         share = float(y.mean()) if len(y) else 0.0
         return ToxicityModel(_LEAD, _LEAD, (30.0 if share else -30.0, 0.0, 0.0, 0.0, 0.0))
     plain = [_plain(t) for t in rows["_text"]]
-    teach = np.arange(len(y)) % 4 != 0  # the others fit the curve
+    teach = np.array([zlib.crc32(t) % 4 != 0 for t in plain])  # the others fit the curve
 
     def of(label: int) -> list[bytes]:
         return [t for t, own, use in zip(plain, y, teach) if own == label and use]
