@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -133,8 +134,30 @@ def test_edited_benchmark_items_are_found_and_clean_texts_are_not(spark):
 
 def test_license_notices(spark):
     docs = _docs(spark, [*_odd(), (20, "x\nReleased under the MIT licence.\ny"), (21, "Licensed under CC BY-NC 3.0."),
-                         (22, "No license is mentioned here by name.")])
-    assert [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()] == [(20, "MIT")]
+                         (22, "No license is mentioned here by name."), (23, "Licensed under CC BY-NC 7.0.")])
+    assert [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()] == [(20, "MIT"), (21, "CC-BY-NC-3.0")]
+
+
+def _licenses(text):
+    return [n[2] for n in license_scan.find_notices(text)]
+
+
+def test_license_headers_names_and_texts_over_several_lines():
+    # The headers are the published ones; the program and its holders are made up.
+    header = """# Birch is free software: you can redistribute it and/or modify
+# it under the terms of the GNU{} General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    assert _licenses(header.format("", 3)) == ["GPL-3.0"] and _licenses(header.format("", 2)) == ["GPL-2.0"]
+    assert _licenses(header.format(" Lesser", 2.1)) == ["LGPL-2.1"] and _licenses(header.format(" Affero", 3)) == ["AGPL-3.0"]
+    assert _licenses("BSD 3-Clause License") == ["BSD-3-Clause"] and _licenses("ISC License") == ["ISC"]
+    folder = files("staymart.llm") / "licenses"
+    for file in folder.iterdir():
+        text, name = file.read_text("utf-8"), file.name.removesuffix(".txt")
+        if name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+            text = text[re.search("Permission|Redistribution", text).start():]
+            assert _licenses("Copyright 2020 Ann Birch\n\n" + text.replace("HOLDERS", "OWNERS")) == [name]
+        assert set(_licenses(text)) == {name}
 
 
 def test_personal_data_keeps_strict_spans_and_finds_neighbours(spark):
