@@ -160,6 +160,15 @@ def test_license_headers_names_and_texts_over_several_lines():
         assert set(_licenses(text)) == {name}
 
 
+def test_every_license_of_a_line_has_its_own_span():
+    text = "Licensed under the Apache License, Version 2.0. Released under the MIT License."
+    found = license_scan.find_notices(text)
+    assert [(text[s:e], name) for s, e, name, *_ in found] == [(text[:47], "Apache-2.0"), (text[48:], "MIT")]
+    for n in range(230, 330):
+        text = "copyright " + "x " * (n // 2) + "under the GNU General Public License, version 3 " + "y " * 400
+        assert _licenses(text) == ["GPL-3.0"]
+
+
 def test_personal_data_keeps_strict_spans_and_finds_neighbours(spark):
     # The numbers and addresses are made up; card numbers only pass the check digit.
     cards = ["4556737586899855", "4929939187355598", "4485383550284604"]
