@@ -38,7 +38,6 @@ _LOOSE_EMAIL = re.compile(
     r"[A-Za-z0-9._%+-]{1,64}\x20?(?:@|[\[(]at[\])])\x20?[A-Za-z0-9-]{1,63}"
     r"(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]{1,63}){1,8}")
 _HINT = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|card|visa|credit|mail|contact|ip|host|address)\b")
-_MOST_GROUPS = 6
 
 
 def _luhn(digits: str) -> bool:
@@ -77,7 +76,7 @@ def candidates(text: str) -> Iterator[tuple[int, int, int]]:
         groups = [(m.start() + run.start(), m.end() + run.start()) for m in _DIGITS.finditer(run[0])]
         for i, (start, _) in enumerate(groups):
             digits = 0
-            for j in range(i, min(len(groups), i + _MOST_GROUPS)):
+            for j in range(i, len(groups)):
                 digits += groups[j][1] - groups[j][0]
                 if digits > 19:
                     break

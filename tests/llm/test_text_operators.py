@@ -181,6 +181,18 @@ def test_personal_data_keeps_strict_spans_and_finds_neighbours(spark):
     assert _docs(spark, _odd()).select(pii.redacted("text", model).alias("t")).where("t is null").count() == 1
 
 
+def test_numbers_of_many_groups_are_found_next_to_others(spark):
+    # The numbers are made up; card numbers only pass the check digit.
+    phone, card = "+33 (0)1 23 45 67 89", "45 56 73 75 86 89 98 55"
+    text = f"call {phone} 2021 or pay {card} 2021 now"
+    at, paid = text.index(phone), text.index(card)
+    assert {(3, at, at + len(phone)), (2, paid, paid + len(card))} <= set(pii.candidates(text))
+    docs = _docs(spark, [(i, f"{_prose(i, 5)} call +33 (0)1 {i % 90 + 10} 45 67 {i % 80 + 11} or +4 {i} now {_prose(i, 3)} "
+                             f"{card[:-1]}{i % 10} end") for i in range(300)])
+    found = {s[:3] for s in pii.find_spans(text, pii.train(docs))}
+    assert ("phone", at, at + len(phone)) in found and ("card", paid, paid + len(card)) in found
+
+
 def test_toxicity_learns_from_labels(spark):
     rude = ["blockhead", "nitwit", "dimwit"]  # mild made-up examples
     texts = [(i, _prose(i, 60) + (f" {rude[i % 3]} you {rude[i % 2]} " if i % 4 == 0 else " ") + _prose(i + 999, 30))
