@@ -72,7 +72,8 @@ def beam_search(unit: np.ndarray, edges: np.ndarray, entry: int, queries: np.nda
 
 def prune(unit: np.ndarray, nodes: np.ndarray, options: np.ndarray, degree: int, relax: float) -> np.ndarray:
     """Robust pruning: for each node, up to ``degree`` diverse neighbours among its options (-1: none)."""
-    options = np.where(options == nodes[:, None], -1, np.sort(options, 1))
+    options = np.sort(options, 1)
+    options[options == nodes[:, None]] = -1
     options[:, 1:][options[:, 1:] == options[:, :-1]] = -1
     points = unit[options]
     own = np.where(options < 0, np.inf, 2 - 2 * np.einsum("bcd,bd->bc", points, unit[nodes]))

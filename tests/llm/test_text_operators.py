@@ -223,6 +223,12 @@ def test_nearest_neighbours_reach_recall_and_rank_copies(spark):
     assert np.mean(hits) >= 4.5
 
 
+def test_pruning_never_keeps_the_node_itself():
+    unit = np.eye(4, dtype=np.float32)
+    kept = ann_graph.prune(unit, np.array([2, 0]), np.array([[3, 2, 0, 1], [1, 3, 0, 3]]), 4, 1.3)
+    assert [sorted(k[k >= 0].tolist()) for k in kept] == [[0, 1, 3], [1, 3]]
+
+
 @pytest.mark.parametrize("operator", [
     suffix_index.remove_repeats, jaccard_join.near_duplicates, license_scan.scan_licenses, jaccard_join.one_of_each,
 ])
