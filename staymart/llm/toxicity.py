@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +23,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staymart.llm.storage import stored
+
 GRAM = 6
 WINDOW, OVERLAP = 48, 12
 #: Bytes that the toxic dictionary must save for a window to count.
 SAVED = 3
 _SLOTS = 22
+#: Grams in one part of a long passage.
+_PART = 1024
 #: Both dictionaries end with this text and every window starts with it. It makes each
 #: block compressible, so that zstandard never stores a short window as it is.
 _LEAD = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ9876543210"
@@ -58,47 +63,96 @@ def _grams(data: bytes) -> np.ndarray:
     return ((h * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).astype(np.int64)
 
 
-def _gram_counts(texts: list[bytes], most: int = 8) -> np.ndarray:
-    """Occurrences of each gram, at most ``most`` from one text, so that no text dominates."""
-    counts = np.zeros(1 << _SLOTS)
-    for text in texts:
-        gram, n = np.unique(_grams(text), return_counts=True)
-        counts[gram] += np.minimum(n, most)
-    return counts
+def _teaches(plain: bytes) -> bool:
+    """Whether a text teaches the dictionaries; the others fit the curve."""
+    return zlib.crc32(plain) % 4 != 0
 
 
-def train_dictionary(texts: list[bytes], others: list[bytes], max_bytes: int = 8192,
-                     least_evidence: float = 60.0, least_ratio: float = 10.0) -> bytes:
-    """A raw dictionary of the passages that set ``texts`` apart from ``others``.
+def _typical(sample: DataFrame, least_evidence: float = 60.0, least_ratio: float = 10.0) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Grams typical of ordinary and of toxic texts, with their evidence.
 
     A gram is typical when its rate is ``least_ratio`` times that of the other class
-    with a log-likelihood ratio of ``least_evidence``. Passages are the maximal runs of
-    typical grams; they are taken by evidence, and only while all of their grams are new.
+    with a log-likelihood ratio of ``least_evidence``. One text counts a gram at most
+    eight times, so that no text dominates.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, texts = np.zeros((2, 1 << _SLOTS), np.int32), [0, 0]
+        for batch in batches:
+            for text, label in zip(batch["_text"], batch["_label"]):
+                plain = _plain(text)
+                if _teaches(plain):
+                    gram, n = np.unique(_grams(plain), return_counts=True)
+                    counts[label, gram] += np.minimum(n, 8).astype(np.int32)
+                    texts[label] += 1
+        # The number of texts stands at gram -1.
+        yield pd.DataFrame({"gram": [-1], "n0": texts[:1], "n1": texts[1:]})
+        seen = np.flatnonzero(counts.any(0))
+        for at in range(0, len(seen), 100_000):
+            part = seen[at:at + 100_000]
+            yield pd.DataFrame({"gram": part, "n0": counts[0, part], "n1": counts[1, part]})
+
+    grams = sample.mapInPandas(count, "gram long, n0 long, n1 long").groupBy("gram")
+    grams = stored(grams.agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "grams")
+    texts = grams.where("gram = -1").first()
+    n = [max(1, texts.n0), max(1, texts.n1)] if texts else [1, 1]
+    expected = (F.col("n0") + F.col("n1")) / sum(n)
+    evidence = sum(F.when(F.col(c) > 0, 2 * F.col(c) * F.log(F.col(c) / (expected * k))).otherwise(0.0)
+                   for c, k in zip(("n0", "n1"), n))
+    rated = grams.where("gram >= 0").withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
+    found = []
+    for own in (0, 1):
+        rare = F.col(f"n{own}") / n[own] >= least_ratio * (F.col(f"n{1 - own}") + 1) / n[1 - own]
+        rows = rated.where(rare).select("gram", "evidence").toPandas()
+        found.append((rows["gram"].to_numpy(np.int64), rows["evidence"].to_numpy(float)))
+    return found
+
+
+def _dictionaries(sample: DataFrame, max_bytes: int = 8192) -> list[bytes]:
+    """Raw dictionaries of the passages that set ordinary and toxic texts apart.
+
+    Passages are the maximal runs of typical grams, long ones in parts; they are taken by
+    evidence, and only while all of their grams are new.
     """
-    ours, theirs = _gram_counts(texts), _gram_counts(others)
-    n, m = max(1, len(texts)), max(1, len(others))
-    expected = (ours + theirs) / (n + m)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        evidence = 2 * (np.where(ours > 0, ours * np.log(ours / (expected * n)), 0)
-                        + np.where(theirs > 0, theirs * np.log(theirs / (expected * m)), 0))
-    weight = np.where((ours / n >= least_ratio * (theirs + 1) / m) & (evidence >= least_evidence), evidence, 0)
-    runs: Counter[bytes] = Counter()
-    for text in texts:
-        marks = np.concatenate([[0], (weight[_grams(text)] > 0).astype(np.int8), [0]])
-        edges = np.diff(marks)
-        runs.update({text[i:j + GRAM - 1] for i, j in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))})
-    taken: list[bytes] = []
-    ranked = sorted(runs.items(), key=lambda r: (-r[1] * weight[_grams(r[0])].mean(), r[0]))
-    for passage, seen in ranked:
-        grams = _grams(passage)
-        if seen < 3 or not (weight[grams] > 0).all():
-            continue
-        taken.append(passage)
-        weight[grams] = 0
-        if sum(map(len, taken)) >= max_bytes:
-            break
-    # zstandard reaches the end of a dictionary most cheaply, so the best passages go last.
-    return b"\0".join([*reversed(taken), _LEAD])
+    typical = _typical(sample)
+
+    def weights(label: int) -> np.ndarray:
+        weight = np.zeros(1 << _SLOTS)
+        weight[typical[label][0]] = typical[label][1]
+        return weight
+
+    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weight = [weights(0), weights(1)]
+        for batch in batches:
+            runs: Counter[tuple[int, bytes]] = Counter()
+            for text, label in zip(batch["_text"], batch["_label"]):
+                plain = _plain(text)
+                if _teaches(plain):
+                    marks = np.concatenate([[0], (weight[label][_grams(plain)] > 0).astype(np.int8), [0]])
+                    edges = np.diff(marks)
+                    runs.update({(label, plain[k:min(j, k + _PART) + GRAM - 1])
+                                 for i, j in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1))
+                                 for k in range(i, j, _PART)})
+            rows = [(label, p, seen, weight[label][_grams(p)].mean()) for (label, p), seen in runs.items()]
+            yield pd.DataFrame(rows, columns=["label", "passage", "seen", "mean"])
+
+    runs = sample.mapInPandas(passages, "label int, passage binary, seen long, mean double")
+    runs = runs.groupBy("label", "passage").agg(F.sum("seen").alias("seen"), F.max("mean").alias("mean"))
+    runs = stored(runs.where("seen >= 3"), "passages")
+    made = []
+    for label in (0, 1):
+        weight, taken = weights(label), []
+        ranked = runs.where(F.col("label") == label).orderBy(F.desc(F.col("seen") * F.col("mean")), "passage")
+        for row in ranked.select("passage").toLocalIterator():
+            grams = _grams(bytes(row.passage))
+            if (weight[grams] > 0).all():
+                taken.append(bytes(row.passage))
+                weight[grams] = 0
+                if sum(map(len, taken)) >= max_bytes:
+                    break
+        # zstandard reaches the end of a dictionary most cheaply, so the best passages go last.
+        made.append(b"\0".join([*reversed(taken), _LEAD]))
+    return made
 
 
 class _Scorer:
@@ -136,12 +190,11 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_rows: int = 4000, max_chars: int = 50_000) -> ToxicityModel:
+          label_col: str = "toxic", max_rows: int = 4000) -> ToxicityModel:
     """Fit a model on at most ``max_rows`` labelled documents of each class.
 
     The sample takes the rows with the smallest id hash, so it's the same on every run.
-    From a sampled text that is longer, the first ``max_chars`` characters are learned
-    from. Rows without a label, an id or a text are passed over. Without any toxic or any
+    Sampled texts are read whole, in tasks; equal ones count once. Rows without a label, an id or a text are passed over. Without any toxic or any
     ordinary example every text scores the share of toxic examples (0 if there are none).
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -150,25 +203,25 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     for label in (0, 1):
         part = known.where(F.col("_label") == label).orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
         sample = part if sample is None else sample.unionByName(part)
-    texts = docs.where(F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.substring(text_col, 1, max_chars).alias("_text"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
     # The sample has at most 2 * max_rows rows of two numbers.
-    rows = texts.join(F.broadcast(sample), "_id").toPandas().sort_values(["_id", "_label", "_text"])
-    rows = rows.drop_duplicates("_text")
-    y = rows["_label"].to_numpy(float)
-    if len(set(y)) < 2:
-        share = float(y.mean()) if len(y) else 0.0
-        return ToxicityModel(_LEAD, _LEAD, (30.0 if share else -30.0, 0.0, 0.0, 0.0, 0.0))
-    plain = [_plain(t) for t in rows["_text"]]
-    teach = np.array([zlib.crc32(t) % 4 != 0 for t in plain])  # the others fit the curve
-
-    def of(label: int) -> list[bytes]:
-        return [t for t, own, use in zip(plain, y, teach) if own == label and use]
-
-    toxic, ordinary = train_dictionary(of(1), of(0)), train_dictionary(of(0), of(1))
-    scorer = _Scorer(toxic, ordinary)
-    x = np.array([scorer.features(t) for t in rows["_text"][~teach]]).reshape(-1, 5)
-    return ToxicityModel(toxic, ordinary, tuple(_fit_logistic(x, y[~teach]).tolist()))
+    first = F.min(F.struct("_id", F.col("_label").cast("int").alias("_label")))
+    sample = texts.join(F.broadcast(sample), "_id").groupBy("_text").agg(first["_label"].alias("_label"))
+    sample = stored(sample, "labelled-texts")
+    sizes = {r["_label"]: r["count"] for r in sample.groupBy("_label").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(_LEAD, _LEAD, (30.0 if 1 in sizes else -30.0, 0.0, 0.0, 0.0, 0.0))
+    ordinary, toxic = _dictionaries(sample)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = _Scorer(toxic, ordinary)
+        for batch in batches:
+            rows = [(scorer.features(t), y) for t, y in zip(batch["_text"], batch["_label"]) if not _teaches(_plain(t))]
+            yield pd.DataFrame(rows, columns=["x", "y"])
+
+    rows = sample.mapInPandas(measure, "x array<double>, y double").orderBy("y", "x").toPandas()
+    x = np.array(rows["x"].tolist(), float).reshape(-1, 5)
+    return ToxicityModel(toxic, ordinary, tuple(_fit_logistic(x, rows["y"].to_numpy(float)).tolist()))
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:

@@ -206,6 +206,13 @@ def test_toxicity_learns_from_labels(spark):
     assert _docs(spark, _odd()).select(toxicity.toxicity("text", nothing).alias("s")).where("s < 0.1").count() == len(_odd())
 
 
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    rude = " you blockhead nitwit " * 6  # a mild made-up example
+    docs = _docs(spark, [(i, _prose(i, 9000) + (rude if i % 2 else "")) for i in range(100)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, toxic int")
+    assert b"blockhead" in toxicity.train(docs, labels).toxic
+
+
 def test_nearest_neighbours_reach_recall_and_rank_copies(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(1500, 16))
