@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from staymart.llm.ann_graph import build_index, search
 from staymart.llm.bpe import encode_words
+from staymart.llm.centroids import cluster_vectors
 from staymart.llm.decontaminate import find_leaks
+from staymart.llm.hard_negatives import candidates, hard_negatives
 from staymart.llm.jaccard_join import near_duplicates
 from staymart.llm.license_scan import scan_licenses
+from staymart.llm.mixing import mix_sources
 from staymart.llm.pii import KINDS, personal_data
 from staymart.llm.pii import train as train_pii
 from staymart.llm.storage import read_table, stored
@@ -44,11 +47,10 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
-def encode_documents(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Byte-pair ids of every document and their decoded text, as digests."""
-    path = vocabulary or tokenizer_path("word_bpe_49k.json")
     docs = read_table(spark, source_dir, "documents")
-    return encode_words(docs, path, keep=["doc_id"]).select(
+    return encode_words(docs, tokenizer_path("word_bpe_49k.json"), keep=["doc_id"]).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -56,10 +58,10 @@ def encode_documents(spark: SparkSession, source_dir: str, vocabulary: str | Non
     )
 
 
-def store_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+def store_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the token ids of every document to compressed files and describe what they hold."""
     path = fresh_location(spark, "tokens")
-    write_tokens(read_table(spark, source_dir, "documents"), vocabulary or tokenizer_path("byte_bpe_50k.json"), path)
+    write_tokens(read_table(spark, source_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), path)
     return read_tokens(spark.read.parquet(path), with_ids=False)
 
 
@@ -111,3 +113,24 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     return remove_repeats(read_table(spark, source_dir, "documents")).drop("removed")
+
+
+def mine_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every hundredth embedding and its five best positives, ten negatives that score 30 to 90 % as high.
+
+    Every seventh label is moved on by one, as a stand-in for wrong labels.
+    """
+    vectors = read_table(spark, source_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = candidates(vectors, moved)
+    return hard_negatives(rows, rows.where("id % 100 = 0"))
+
+
+def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs its sources 3, 1, 2 in turn."""
+    return mix_sources(read_table(spark, source_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, with distances and inertia."""
+    return cluster_vectors(read_table(spark, source_dir, "embeddings"))

@@ -22,3 +22,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_location(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Latest:
+    """A table in the shared folder that is written again and again; only its last version is kept.
+
+    A version is deleted once the next one, which may read it, is complete. So whatever reads
+    the table must be finished, or written elsewhere, before the next version is.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._path = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write the next version and read it back."""
+        before, self._path = self._path, fresh_location(self._spark, self._name)
+        df.write.parquet(self._path)
+        if before:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        return self._spark.read.schema(df.schema).parquet(self._path)
