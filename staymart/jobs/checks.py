@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.plans import checks as C
 from staymart.plans.lodging import Lodging
+from staymart.sources import readers
 
 
 def check_listing_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,3 +65,8 @@ def check_changelog_required(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_suite_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 54 declared checks, one outcome row each, over models computed once."""
     return C.check_suite(Lodging.from_dir(spark, source_dir).materialized())
+
+
+def source_column_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the raw sources compared with the declared ones."""
+    return readers.column_report(spark, source_dir)

@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.plans import insights as I
+from staymart.plans import late_changes
 from staymart.plans import reports as R
 from staymart.plans.lodging import Lodging
 from staymart.session import fresh_location
-from staymart.sources import sinks
+from staymart.sources import readers, sinks
 
 # Second pair of comparison dates for re-running the neighborhood price report.
 RERUN_PAST = dt.date(2022, 1, 3)
@@ -197,3 +199,32 @@ def price_outlier_nights(spark: SparkSession, source_dir: str) -> DataFrame:
 def stay_length_distribution_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stays of each length per month of arrival."""
     return R.stay_length_distribution_monthly(R.reservation_stays(_lodging(spark, source_dir).stg_calendar))
+
+
+def minimum_stay_compliance_by_host(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each host's stays shorter than the minimum stay on arrival."""
+    L = _lodging(spark, source_dir)
+    return R.minimum_stay_compliance_by_host(R.reservation_stays(L.stg_calendar), L.dim_listings)
+
+
+def unsellable_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Available nights that no stay can cover, as runs with their asking price."""
+    return I.unsellable_gaps(_lodging(spark, source_dir).stg_calendar)
+
+
+def listing_price_vs_market_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prices and booking rate of each listing and month against its market."""
+    L = _lodging(spark, source_dir)
+    return I.listing_price_vs_market_monthly(L.stg_calendar, L.stg_listings)
+
+
+def amenity_added_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booking rate and price before and after listings added each amenity."""
+    L = _lodging(spark, source_dir)
+    return I.amenity_added_effect(L.stg_calendar, R.amenity_change_events(L.spans))
+
+
+def late_change_window_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nights and revenue that the later calendar extract changes, by their age."""
+    extract = readers.read_calendar_delta(spark, readers.table_location(source_dir, "calendar_delta"))
+    return late_changes.late_change_window(_lodging(spark, source_dir).calendar, extract)

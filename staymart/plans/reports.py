@@ -80,6 +80,19 @@ def stays_below_minimum(stays: DataFrame) -> DataFrame:
                                      "minimum_nights")
 
 
+def minimum_stay_compliance_by_host(stays: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per host, stays and those shorter than the minimum stay in force on arrival.
+
+    A listing that stands under several hosts counts for each; repeated rows of one host count once.
+    """
+    short = F.count_if(F.col("nights") < F.coalesce(F.col("minimum_nights"), F.lit(1)))
+    per_listing = stays.groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"), short.alias("short"))
+    held = dim.where(F.col("host_id").isNotNull()).select("host_id", "listing_id").distinct()
+    per_host = held.join(per_listing, "listing_id").groupBy("host_id").agg(
+        F.sum("n").alias("stays"), F.sum("short").alias("short_stays"))
+    return per_host.withColumn("pct_short", A.percent_of_counts("short_stays", "stays"))
+
+
 def longest_available_run(stg_cal: DataFrame) -> DataFrame:
     """Per listing, the longest run of consecutive available nights and its first night.
 

@@ -31,9 +31,9 @@ MODEL_NAMES = (
 )
 
 
-def read_stored(spark: SparkSession, location: str, columns) -> DataFrame:
-    """Read a stored table back with its columns in the given order."""
-    return spark.read.parquet(location).select(*columns)
+def read_stored(location: str, like: DataFrame) -> DataFrame:
+    """Read a stored table back with the columns of ``like``, also when it holds no rows and thus no files."""
+    return like.sparkSession.read.schema(like.schema).parquet(location).select(*like.columns)
 
 
 # ---------------------------------------------------------------- full build
@@ -92,7 +92,7 @@ def build_all_models(lodging: Lodging, target: str) -> DataFrame:
 def store_fact_by_day(fact: DataFrame, location: str) -> DataFrame:
     """Store the fact with one partition per night (a NULL night has its own)."""
     sinks.write_partitioned(fact, location, "date", sort_keys=["listing_id"])
-    return read_stored(fact.sparkSession, location, M.FACT_COLUMNS)
+    return read_stored(location, fact)
 
 
 def refresh_cutoff(stored: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> dt.date | None:
@@ -105,21 +105,21 @@ def refresh_fact(lodging: Lodging, location: str,
                  lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Refresh a day-partitioned fact from (possibly extended) sources.
 
-    First run (no table yet): a full load. Later runs rebuild only the nights
-    from ``last stored night - lookback_days`` on, replacing those day
-    partitions; older partitions and the NULL-night partition are untouched.
-    The cutoff is resolved from the stored table before anything is written.
+    First run (no complete table yet): a full load; one that was stopped is started again.
+    Later runs rebuild only the nights from ``last stored night - lookback_days`` on,
+    replacing those day partitions; older partitions and the NULL-night partition are
+    untouched. The cutoff is resolved from the stored table before anything is written.
     """
     spark = lodging.spark
-    if not sinks.table_exists(spark, location):
+    if not sinks.is_complete(spark, location):
         return store_fact_by_day(lodging.fact, location)
     sinks.finish_swap(spark, location, "date", sort_keys=["listing_id"])
-    cutoff = refresh_cutoff(read_stored(spark, location, M.FACT_COLUMNS), lookback_days)
+    cutoff = refresh_cutoff(read_stored(location, lodging.fact), lookback_days)
     if cutoff is None:
         return store_fact_by_day(lodging.fact, location)
     recent = lodging.fact.where(F.col("date") >= F.lit(cutoff))
     sinks.swap_partitions(recent, location, "date", sort_keys=["listing_id"])
-    return read_stored(spark, location, M.FACT_COLUMNS)
+    return read_stored(location, lodging.fact)
 
 
 # ---------------------------------------------------------------- month partitions
@@ -128,7 +128,7 @@ def store_fact_by_month(fact: DataFrame, location: str) -> DataFrame:
     """Store the fact with an added ``month`` column, one partition per month, fully replaced."""
     with_month = fact.withColumn("month", M.month_of())
     sinks.write_partitioned(with_month, location, "month", sort_keys=["date", "listing_id"])
-    return read_stored(fact.sparkSession, location, [*M.FACT_COLUMNS, "month"])
+    return read_stored(location, with_month)
 
 
 # ---------------------------------------------------------------- calendar merge
@@ -136,7 +136,7 @@ def store_fact_by_month(fact: DataFrame, location: str) -> DataFrame:
 def store_calendar_by_day(stg_cal: DataFrame, location: str) -> DataFrame:
     """Store the clean calendar with one partition per night."""
     sinks.write_partitioned(stg_cal, location, "date", sort_keys=["listing_id"])
-    return read_stored(stg_cal.sparkSession, location, M.CALENDAR_COLUMNS)
+    return read_stored(location, stg_cal)
 
 
 def merge_calendar(location: str, raw_delta: DataFrame) -> DataFrame:
@@ -152,11 +152,11 @@ def merge_calendar(location: str, raw_delta: DataFrame) -> DataFrame:
     spark = raw_delta.sparkSession
     sinks.finish_swap(spark, location, "date", sort_keys=["listing_id"])
     updates = M.stg_calendar(raw_delta)
-    existing = read_stored(spark, location, M.CALENDAR_COLUMNS)
+    existing = read_stored(location, updates)
     touched = sinks.rows_of_partitions(existing, updates, "date")
     merged = M.best_night(touched.unionByName(updates))
     sinks.swap_partitions(merged, location, "date", sort_keys=["listing_id"])
-    return read_stored(spark, location, M.CALENDAR_COLUMNS)
+    return read_stored(location, updates)
 
 
 # ---------------------------------------------------------------- rejects

@@ -26,16 +26,16 @@ class MissingColumns(ValueError):
     """A source lacks declared columns."""
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
     """Select the declared columns from ``df``, cast to the declared types.
 
-    A declared column that the data lacks is an error that names it: reading it as
-    NULL would silently empty every model that needs it.
+    A declared column that the data lacks is an error that names it and its ``table``:
+    reading it as NULL would silently empty every model that needs it.
     """
     present = {f.name.lower(): f for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
-        raise MissingColumns(f"missing columns: {', '.join(missing)}; found: {', '.join(df.columns)}")
+        raise MissingColumns(f"{table} lacks the columns {', '.join(missing)}; found: {', '.join(df.columns)}")
     return df.select(*[_cast(present[f.name.lower()], f) for f in schema.fields])
 
 
@@ -49,7 +49,8 @@ def _cast(found: T.StructField, declared: T.StructField) -> Column:
 
 def read_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read one Parquet table and conform it to ``schema``."""
-    return conform(spark.read.parquet(location), schema)
+    name = os.path.basename(location.rstrip("/")).removesuffix(".parquet")
+    return conform(spark.read.parquet(location), schema, name)
 
 
 def read_listings(spark: SparkSession, location: str) -> DataFrame:
@@ -90,3 +91,18 @@ def read_sources(spark: SparkSession, source_dir: str) -> RawSources:
         calendar=read_calendar(spark, table_location(source_dir, "calendar")),
         changelog=read_changelog(spark, table_location(source_dir, "amenities_changelog")),
     )
+
+
+def column_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the raw sources that is declared or found, as ``present``, ``missing`` or ``undeclared``.
+
+    Names match whatever their case. Only the tables' schemas are read. Undeclared columns do no harm; a missing
+    one stops every build before it writes anything, with an error that names the table and the column.
+    """
+    rows = []
+    for table, schema in schemas.BY_TABLE.items():
+        declared = {name.lower() for name in schema.fieldNames()}
+        found = {name.lower() for name in spark.read.parquet(table_location(source_dir, table)).columns}
+        rows += [(table, name, "present" if name in declared & found else "missing" if name in declared else "undeclared")
+                 for name in sorted(declared | found)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, status string")
