@@ -149,3 +149,18 @@ def test_column_profile_counts(spark, root):
     bad_price = L.calendar.where(F.col("price").isNotNull() & P.parse_money("price").isNull()).count()
     assert prof[("calendar", "price")]["unparsed"] == bad_price
     assert prof[("calendar", "date")]["unparsed"] is None
+
+
+def test_revenue_forecast_beats_recent_revenue(spark, root):
+    L = _lodging(spark, root, "sf0.01")
+    got = learning.neighborhood_revenue_forecast(L.stg_calendar, L.stg_listings).toPandas()
+    nights = L.fact.where("date is not null and neighborhood is not null").groupBy("neighborhood", "date").agg(
+        F.coalesce(F.sum(F.when(F.col("reservation_id").isNotNull(), F.col("price"))), F.lit(0)).cast("double")
+        .alias("revenue")).toPandas()
+    start = pd.Timestamp("2022-06-01").date()
+    recent = nights[(nights.date >= pd.Timestamp("2022-05-04").date()) & (nights.date < start)]
+    usual = recent.groupby("neighborhood").revenue.sum() / 28
+    both = nights[nights.date >= start].merge(got, on=["neighborhood", "date"], how="outer")
+    assert both.notna().all().all() and not got.duplicated(["neighborhood", "date"]).any()
+    plain = (both.revenue - both.neighborhood.map(usual).fillna(0)).abs().mean()
+    assert (both.revenue - both.predicted_revenue).abs().mean() <= 0.98 * plain

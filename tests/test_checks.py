@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from staymart.operators import quality as Q
 from staymart.plans import checks as C
+from staymart.plans.lodging import Lodging
+from staymart.sources import schemas
 
 D = dt.date
 
@@ -49,3 +51,40 @@ def test_required_fields_give_one_row_per_missing_column(spark):
                                  "id long, host_id long, neighborhood string")
     got = sorted((r["id"] or 0, r["column"]) for r in C.listing_required_fields(rows).collect())
     assert got == [(0, "neighborhood"), (1, "host_id"), (1, "neighborhood")]
+
+
+def _clean_lodging(spark):
+    """Two listings with three nights each that pass every check (made-up rows for the test)."""
+    listings = [(i, "Loft", 7, "Ada", None, None, None, "Harbor", "Loft", "Private room", 2, "1 bath", 1, 1,
+                 '["Lockbox", "First aid kit"]', "$80.00", 0, None, None, None) for i in (1, 2)]
+    calendar = [(i, D(2022, 7, day), "t", None, "$80.00", 1, None) for i in (1, 2) for day in (1, 2, 3)]
+    changes = [(1, dt.datetime(2022, 7, day, 9), '["Lockbox", "First aid kit"]') for day in (1, 3)]
+    return Lodging(spark.createDataFrame(listings, schemas.LISTINGS), spark.createDataFrame(calendar, schemas.CALENDAR),
+                   spark.createDataFrame(changes, schemas.AMENITIES_CHANGELOG))
+
+
+def test_suite_reports_each_planted_failure_with_its_severity(spark):
+    clean = _clean_lodging(spark).materialized()
+    assert {r.outcome for r in C.check_suite(clean).collect()} == {"pass"}
+
+    listing, night = clean.listings.limit(1), clean.fact.where("listing_id = 1 and date = '2022-07-01'")
+    longest = spark.createDataFrame([(5, 3)], "listing_id long, longest_possible_stay long")
+    planted = Lodging.with_models(
+        Lodging(clean.listings.unionByName(listing.withColumn("host_id", F.lit(None).cast("long"))), clean.calendar, clean.changelog),
+        stg_listings=clean.stg_listings, stg_calendar=clean.stg_calendar.unionByName(
+            clean.stg_calendar.limit(1).withColumn("listing_id", F.lit(99).cast("long"))),
+        spans=clean.spans.withColumn("valid_to", F.lit(D(9999, 12, 31))), daily_amenities=clean.daily_amenities,
+        dim_listings=clean.dim_listings.withColumn("room_type", F.when(F.col("listing_id") == 1, "Tent").otherwise("Private room")),
+        fact=clean.fact.unionByName(night.withColumn("price", F.lit(-5).cast("decimal(38,9)"))),
+        picky_renter_longest_stay=longest)
+    found = {(r.relation, r.check, r.column): (r.failures, r.outcome) for r in C.check_suite(planted).collect() if r.failures}
+    assert found == {
+        ("source listings", "not_null", "host_id"): (1, "error"),
+        ("source listings", "unique", "id"): (1, "error"),
+        ("stg_calendar", "relationships", "listing_id"): (1, "warn"),
+        ("int_amenities_changelog_spanned", "no_overlapping_windows", None): (1, "error"),
+        ("dim_listings", "accepted_values", "room_type"): (1, "error"),
+        ("fct_daily_listing_performance", "expression_is_true", "price"): (1, "error"),
+        ("fct_daily_listing_performance", "unique_combination", "listing_id, date"): (1, "error"),
+        ("rpt_picky_renter_longest_stay", "relationships", "listing_id"): (1, "error"),
+    }
