@@ -36,9 +36,15 @@ class Latest:
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write the next version and read it back."""
-        before, self._path = self._path, fresh_location(self._spark, self._name)
-        df.write.parquet(self._path)
-        if before:
-            path = self._spark._jvm.org.apache.hadoop.fs.Path(before)
+        path = fresh_location(self._spark, self._name)
+        df.write.parquet(path)
+        self.drop()
+        self._path = path
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self) -> None:
+        """Delete the present version."""
+        if self._path:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
             path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
-        return self._spark.read.schema(df.schema).parquet(self._path)
+            self._path = None
