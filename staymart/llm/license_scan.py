@@ -27,9 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*")
-#: Every notice has one of these; other rows never leave the JVM.
-_RIGHTS = (r"(?i)licen[sc]e|copyright|rights\W+reserved|public\W+domain|creative\W+commons|\bcc\W?(?:by|0)|gpl"
-           r"|\b(?:mpl|ofl|g?fdl)\W?v?\W?[0-9]|redistribution|free\W+software")
 #: Words that may stand between the name of a license and its version.
 _GAP = (r"(?: (?:as|published|by|the|free|software|foundation|fsf|either|gnu|gpl|lgpl|agpl|mpl|gfdl|fdl|license|under"
         r"|terms|of|its))*")
@@ -78,6 +75,11 @@ _NAMES = [
     ("OFL-1.1", "open font|ofl", _versions("(?:sil )?open font license", "ofl", "1.1")),
     ("Unlicense", "unlicense", r"(?:the )?unlicense"),
 ]
+#: Every notice has one of these; other rows never leave the JVM. Short names count as whole words only.
+_RIGHTS = "(?i)" + "|".join([
+    r"licen[sc]e|copyright|public\W*domain|creative\W*commons|cc\W*by|redistribution|permission|free\W*software",
+    *(rf"(?<![a-z]){key}(?![a-z])" if len(key) == 3 and key not in ("gpl", "fdl") else key.replace(" ", r"\W*")
+      for key in sorted({key for _, keys, _ in _NAMES for key in keys.split("|")}))])
 _NAMES = [(name, keys.split("|"), re.compile(rf"(?<![^ ])(?:{names})(?![^ ])")) for name, keys, names in _NAMES]
 _TERMS = {"noncommercial": "NC", "non commercial": "NC", "nc": "NC", "sharealike": "SA", "share alike": "SA", "sa": "SA",
           "noderivatives": "ND", "noderivs": "ND", "no derivatives": "ND", "no derivs": "ND", "nd": "ND"}

@@ -15,7 +15,8 @@ negative ones. Null and empty texts hold nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,6 +108,30 @@ def features(text: str, kind: int, start: int, end: int) -> list[float]:
     ]
 
 
+class Taken:
+    """Stretches of a text that are taken, apart from each other and in order, so that a look-up is a bisection."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self._starts: list[int] = []
+        self._ends: list[int] = []
+        for start, end in sorted(spans):  # they may overlap
+            if self._ends and start < self._ends[-1]:
+                self._ends[-1] = max(end, self._ends[-1])
+            else:
+                self._starts.append(start)
+                self._ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        before = bisect_left(self._starts, end)
+        return before == 0 or self._ends[before - 1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        """Take a stretch that is free."""
+        at = bisect_left(self._starts, end)
+        self._starts.insert(at, start)
+        self._ends.insert(at, end)
+
+
 @dataclass(frozen=True)
 class PiiModel:
     """Boosted trees and the least probability for a span to count."""
@@ -120,10 +145,11 @@ def _examples(text: str) -> Iterator[tuple[list[float], float]]:
     strict = list(strict_matches(text))
     accepted = {m[:3] for m in strict if m[3]}
     rejected = {m[:3] for m in strict if not m[3]}
+    taken = Taken((s, e) for _, s, e in accepted)
     for span in candidates(text):
         if span in accepted or span in rejected:
             yield features(text, *span), float(span in accepted)
-        elif any(s < span[2] and span[1] < e for _, s, e in accepted):
+        elif not taken.free(span[1], span[2]):
             yield features(text, *span), 0.0
 
 
@@ -166,23 +192,17 @@ def find_spans(text: str | None, model: PiiModel) -> list[tuple[str, int, int, b
     strict = [m[:3] for m in strict_matches(text) if m[3]]
     found = [(*m, True) for m in strict]
     if model.trees is not None:
-        # Strict spans of different kinds may overlap, so their union is searched by place.
-        taken = sorted((s, e) for _, s, e in strict)
-        open_ = [c for c in candidates(text) if _free(taken, c[1], c[2])]
+        taken = Taken((s, e) for _, s, e in strict)
+        open_ = [c for c in candidates(text) if taken.free(c[1], c[2])]
         if open_:
             p = model.trees.probability(np.array([features(text, *c) for c in open_], float))
             for score, span in sorted(zip(p.tolist(), open_), key=lambda c: (-c[0], c[1][1] - c[1][2], c[1])):
-                if score >= model.least and _free(taken, span[1], span[2]):
+                if score >= model.least and taken.free(span[1], span[2]):
                     found.append((*span, False))
-                    taken.append((span[1], span[2]))
-                    taken.sort()
+                    taken.add(span[1], span[2])
     return [(KINDS[k], s, e, b) for k, s, e, b in sorted(found)]
 
 
-def _free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
-    return not any(s < end and start < e for s, e in taken)
-
-
 def personal_data(text: Column | str, model: PiiModel) -> Column:
     """All personal data of a text: an array of structs with character offsets, end exclusive."""
 

@@ -138,6 +138,15 @@ def test_license_notices(spark):
     assert [(r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect()] == [(20, "MIT"), (21, "CC-BY-NC-3.0")]
 
 
+def test_no_notice_is_lost_before_it_is_read(spark):
+    texts = ["Released under MIT.", "The code is 3-clause BSD.", "Distributed under Apache 2.0.", "released under the ISC",
+             "CC0", "cc-by 4.0", "It is in GPLv3.", "SIL OFL 1.1", "Mozilla Public\nLicence 2.0", "Covered by GFDL 1.2"]
+    texts += [" ".join(license_scan._usual(name)) for name, *_ in license_scan._NAMES]
+    texts += [" ".join(t.words) for t in license_scan.templates()[0]]
+    found = {r.doc_id for r in license_scan.scan_licenses(_docs(spark, list(enumerate(texts)))).collect()}
+    assert found == {i for i, t in enumerate(texts) if license_scan.find_notices(t)} and found >= set(range(10))
+
+
 def _licenses(text):
     return [n[2] for n in license_scan.find_notices(text)]
 
@@ -241,3 +250,41 @@ def test_pruning_never_keeps_the_node_itself():
 ])
 def test_empty_tables(spark, operator):
     assert operator(_docs(spark, [])).count() == 0
+
+
+def test_personal_data_equals_its_patterns_on_random_texts():
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def counts(kind, text):
+        digits = [int(c) for c in text if "0" <= c <= "9"]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in text.split("."))
+        if kind == "card":
+            doubled = [d * 2 - 9 * (d > 4) if i % 2 else d for i, d in enumerate(reversed(digits))]
+            return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    rng, model = random.Random(8), pii.PiiModel(None, 1.0)
+    parts = ["4111 1111 1111 1111", "10.0.0.255", "a.b@c-d.org", "+49 (30) 123-456", "1.2.3", "@", ".", " ", "-", "+", "x", "é", "0", "7", "300", "(", ")", "\n"]
+    seen = set()
+    for _ in range(4000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 14)))
+        wanted = [(kind, *m.span(), True) for kind, pattern in kinds.items() for m in re.finditer(pattern, text) if counts(kind, m[0])]
+        assert pii.find_spans(text, model) == wanted, text
+        seen |= {w[0] for w in wanted}
+    assert seen == set(kinds)
+
+
+def test_taken_stretches_equal_a_plain_search():
+    rng = random.Random(9)
+    spans = [(s, s + rng.randrange(1, 9)) for s in (rng.randrange(300) for _ in range(20))]
+    taken = pii.Taken(spans)
+    for _ in range(500):
+        start = rng.randrange(300)
+        end = start + rng.randrange(1, 12)
+        free = not any(s < end and start < e for s, e in spans)
+        assert taken.free(start, end) == free
+        if free and rng.random() < 0.3:
+            taken.add(start, end)
+            spans.append((start, end))
