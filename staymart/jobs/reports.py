@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.plans import features
 from staymart.plans import insights as I
 from staymart.plans import late_changes
 from staymart.plans import reports as R
@@ -228,3 +229,15 @@ def late_change_window_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nights and revenue that the later calendar extract changes, by their age."""
     extract = readers.read_calendar_delta(spark, readers.table_location(source_dir, "calendar_delta"))
     return late_changes.late_change_window(_lodging(spark, source_dir).calendar, extract)
+
+
+def neighborhood_revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each neighborhood's revenue from July 2021 to July 2022, by cause."""
+    L = _lodging(spark, source_dir)
+    return I.neighborhood_revenue_change_drivers(L.stg_calendar, L.stg_listings)
+
+
+def listing_night_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per listing and night, what was known 28 days ahead, to train price and booking models on."""
+    L = _lodging(spark, source_dir)
+    return features.listing_night_features(L.stg_calendar, L.stg_listings, L.spans)

@@ -1,20 +1,24 @@
-"""What hosts could earn more with: unsellable gaps, prices against the market, amenities that pay.
+"""What hosts could earn more with: unsellable gaps, prices against the market, amenities that pay, and why revenue moves.
 
-All three work on the clean calendar. Nights are compared with running sums and maxima within a
+All of them work on the clean calendar. Nights are compared with running sums and maxima within a
 listing, or with small tables per market, never with each other.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.operators import temporal
 from staymart.plans import models as M
-from staymart.plans.reports import money_sum
+from staymart.plans.reports import money_sum, zero_money
 
 # Nights before and after a change that its effect is measured on.
 EFFECT_NIGHTS = 30
+# Months whose revenue is compared by default.
+PAST_MONTH, RECENT_MONTH = dt.date(2021, 7, 1), dt.date(2022, 7, 1)
 
 
 # ---------------------------------------------------------------- gaps nobody can book
@@ -147,3 +151,43 @@ def amenity_added_effect(stg_cal: DataFrame, change_events: DataFrame) -> DataFr
                         price("before").alias("pb"), price("after").alias("pa")).groupBy("amenity").agg(
         F.count(F.lit(1)).alias("additions"), F.avg("bb").alias("booked_before"), F.avg("ba").alias("booked_after"),
         F.avg("pb").alias("price_before"), F.avg("pa").alias("price_after"))
+
+
+# ---------------------------------------------------------------- why revenue moves
+
+def neighborhood_revenue_change_drivers(stg_cal: DataFrame, stg_list: DataFrame, past: dt.date = PAST_MONTH,
+                                        recent: dt.date = RECENT_MONTH) -> DataFrame:
+    """Each neighborhood's booked revenue in two months, and what its change comes from.
+
+    The change of a listing that has no nights in one of the months is due to its coming or going.
+    Otherwise nights sold more or fewer count at the past average price and the rest is due to
+    price; where nothing was sold in one of the months, all is due to nights. The parts add up to the change.
+    """
+    month = M.month_of()
+    sold = M.booked() & F.col("price").isNotNull()
+    sides = []
+    for name, first_day in (("past", past), ("recent", recent)):
+        here = month == F.lit(first_day)
+        sides += [F.count_if(here).alias(f"rows_{name}"), F.count_if(here & sold).alias(f"n_{name}"),
+                  F.coalesce(F.sum(F.when(here & sold, F.col("price"))), zero_money()).alias(f"r_{name}")]
+    per_listing = stg_cal.where(month.isin(past, recent)).groupBy("listing_id").agg(*sides)
+    placed = M.listing_baselines(stg_list).where(F.col("neighborhood").isNotNull()).select("listing_id", "neighborhood")
+
+    change = (F.col("r_recent") - F.col("r_past")).cast("double")
+    by_nights = F.try_divide((F.col("n_recent") - F.col("n_past")) * F.col("r_past").cast("double"), F.col("n_past"))
+    cause = (F.when(F.col("rows_past") == 0, "new").when(F.col("rows_recent") == 0, "lost")
+             .when((F.col("n_past") == 0) | (F.col("n_recent") == 0), "nights").otherwise("both"))
+    parts = per_listing.join(placed, "listing_id").select(
+        "neighborhood", "r_past", "r_recent", cause.alias("cause"), change.alias("change"), by_nights.alias("by_nights"))
+
+    def total(*cases: tuple[str, Column]) -> Column:
+        value = F.lit(0.0)
+        for name, part in cases:
+            value = F.when(F.col("cause") == name, part).otherwise(value)
+        return F.sum(value)
+
+    return parts.groupBy("neighborhood").agg(
+        money_sum("r_past").alias("revenue_past"), money_sum("r_recent").alias("revenue_recent"),
+        total(("new", F.col("change"))).alias("from_new"), total(("lost", F.col("change"))).alias("from_lost"),
+        total(("nights", F.col("change")), ("both", F.col("by_nights"))).alias("from_nights"),
+        total(("both", F.col("change") - F.col("by_nights"))).alias("from_price"))
