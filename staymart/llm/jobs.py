@@ -14,7 +14,6 @@ from staymart.llm.ann_graph import build_index, search
 from staymart.llm.bpe import encode_words
 from staymart.llm.centroids import cluster_vectors
 from staymart.llm.decontaminate import find_leaks
-from staymart.llm.hard_negatives import candidates, hard_negatives
 from staymart.llm.jaccard_join import near_duplicates
 from staymart.llm.license_scan import scan_licenses
 from staymart.llm.mixing import mix_sources
@@ -115,17 +114,6 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, source_dir, "documents")).drop("removed")
 
 
-def mine_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every hundredth embedding and its five best positives, ten negatives that score 30 to 90 % as high.
-
-    Every seventh label is moved on by one, as a stand-in for wrong labels.
-    """
-    vectors = read_table(spark, source_dir, "embeddings")
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = candidates(vectors, moved)
-    return hard_negatives(rows, rows.where("id % 100 = 0"))
-
-
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs its sources 3, 1, 2 in turn."""
     return mix_sources(read_table(spark, source_dir, "documents"))
