@@ -164,3 +164,22 @@ def test_revenue_forecast_beats_recent_revenue(spark, root):
     assert both.notna().all().all() and not got.duplicated(["neighborhood", "date"]).any()
     plain = (both.revenue - both.neighborhood.map(usual).fillna(0)).abs().mean()
     assert (both.revenue - both.predicted_revenue).abs().mean() <= 0.98 * plain
+
+
+def _counted(df):
+    """The same rows, and a counter of how many were computed."""
+    computed = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), computed
+
+
+def test_price_model_reads_the_calendar_three_times(spark, root):
+    nights = _lodging(spark, root, "sf0.001").stg_calendar
+    counted, computed = _counted(nights)
+    assert learning.nightly_price_model(counted).collect()
+    assert computed.value <= 3 * nights.count()
