@@ -183,3 +183,10 @@ def test_price_model_reads_the_calendar_three_times(spark, root):
     counted, computed = _counted(nights)
     assert learning.nightly_price_model(counted).collect()
     assert computed.value <= 3 * nights.count()
+
+
+def test_segments_read_the_fact_once(spark, root):
+    L = _lodging(spark, root, "sf0.001")
+    counted, computed = _counted(L.fact)
+    assert learning.listing_segments(counted, L.stg_listings, k=3).collect()
+    assert computed.value == L.fact.count()
