@@ -23,7 +23,8 @@ def test_every_list_is_restored(spark, most):
     assert [r["items"] for r in packed.withColumn("items", codes.unpack("items")).orderBy("id").collect()] == LISTS
 
 
-@pytest.mark.parametrize("job", [stores.build_all_models, stores.fact_incremental_refresh])
+@pytest.mark.parametrize("job", [stores.build_all_models, stores.fact_incremental_refresh,
+                                 stores.fact_month_partitioned_write])
 def test_writes_order_nights_without_their_lists(spark, root, monkeypatch, job):
     moved = []
     for name in ("write_clustered", "write_partitioned"):
