@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from staymart.jobs import stores
+from staymart.jobs import models, stores
 from staymart.operators.packing import frequent_items
 from staymart.sources import sinks
 
@@ -23,8 +23,8 @@ def test_every_list_is_restored(spark, most):
     assert [r["items"] for r in packed.withColumn("items", codes.unpack("items")).orderBy("id").collect()] == LISTS
 
 
-@pytest.mark.parametrize("job", [stores.build_all_models, stores.fact_incremental_refresh,
-                                 stores.fact_month_partitioned_write])
+@pytest.mark.parametrize("job", [stores.build_all_models, stores.fact_incremental_refresh, stores.fact_month_partitioned_write,
+                                 models.fct_daily_listing_performance])
 def test_writes_order_nights_without_their_lists(spark, root, monkeypatch, job):
     moved = []
     for name in ("write_clustered", "write_partitioned"):
