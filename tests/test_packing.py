@@ -24,7 +24,7 @@ def test_every_list_is_restored(spark, most):
 
 
 @pytest.mark.parametrize("job", [stores.build_all_models, stores.fact_incremental_refresh, stores.fact_month_partitioned_write,
-                                 models.fct_daily_listing_performance])
+                                 models.fct_daily_listing_performance, stores.later_extract_full_run])
 def test_writes_order_nights_without_their_lists(spark, root, monkeypatch, job):
     moved = []
     for name in ("write_clustered", "write_partitioned"):
