@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 SHARD_NODES = 4000
 QUERY_BLOCK = 2000
+#: Shards are dealt to at most so many groups, and every group gets one copy of the queries.
+SHARD_GROUPS = 64
 DEGREE = 32
 BEAM = 64
 #: An edge is dropped when a kept neighbour is nearer to its end by this factor (of squared distances).
@@ -186,9 +188,10 @@ def search(index: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_
 
     blocks = _usable(queries, id_col, vector_col).distinct().mapInPandas(pack, "query_ids binary, queries binary")
     shards = index.agg(F.coalesce(F.max("shard"), F.lit(-1))).first()[0] + 1
-    every = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))) if shards else \
-        blocks.withColumn("shard", F.lit(0))
-    hits = every.join(index, "shard").mapInPandas(look, found)
+    groups = max(1, min(shards, SHARD_GROUPS))
+    every = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    # Spark's estimate leaves out the copies, so without the hint it could gather all of them on the driver.
+    hits = every.hint("merge").join(index.withColumn("part", F.col("shard") % groups), "part").mapInPandas(look, found)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= answers) \
         .select("query_id", "rank", "vec_id", "score")

@@ -222,6 +222,16 @@ def test_toxicity_learns_from_the_end_of_long_texts(spark):
     assert b"blockhead" in toxicity.train(docs, labels).toxic
 
 
+def test_copies_of_the_queries_stay_off_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(300)], "vec_id long, embedding array<double>")
+    index = ann_graph.build_index(df, shard_nodes=60).localCheckpoint()
+    found = ann_graph.search(index, df.where("vec_id % 50 = 0"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(ann_graph, "SHARD_GROUPS", 2)
+    assert sorted(ann_graph.search(index, df.where("vec_id % 50 = 0")).collect()) == sorted(found.collect())
+
+
 def test_nearest_neighbours_reach_recall_and_rank_copies(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(1500, 16))
