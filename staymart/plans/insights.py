@@ -48,20 +48,19 @@ def unsellable_gaps(stg_cal: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- prices against the market
 
-def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
-    """The exact median of ``value`` per group of ``keys``, as a double; NULLs don't count.
+def with_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """Add the exact median of ``value`` per group of ``keys``, as a double; NULLs don't count.
 
-    Equal values are counted before the shuffle and only distinct ones are sorted, in a window
-    that can spill, so a large group doesn't have to fit into memory.
+    All of it are windows over one sort that can spill, so a large group doesn't have to fit
+    into memory, and the rows are neither computed twice nor joined with their medians.
     """
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     group = Window.partitionBy(*keys)
-    up_to = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(*keys, value, F.sum("_n").over(up_to).alias("_to"), F.sum("_n").over(group).alias("_all"))
-    # The middle value, or the middle two, are the first ones whose rank reaches these.
-    lower = F.min(F.when(2 * F.col("_to") >= F.col("_all"), F.col(value)))
-    upper = F.min(F.when(2 * F.col("_to") > F.col("_all"), F.col(value)))
-    return ranked.groupBy(*keys).agg(((lower.cast("double") + upper.cast("double")) / 2).alias(name))
+    at = F.row_number().over(group.orderBy(F.col(value).asc_nulls_last()))
+    ranked = df.withColumn("_at", at).withColumn("_all", F.count(value).over(group))
+    # The middle value, or the middle two, are the first ones whose place reaches these.
+    lower = F.min(F.when(2 * F.col("_at") >= F.col("_all"), F.col(value))).over(group)
+    upper = F.min(F.when(2 * F.col("_at") > F.col("_all"), F.col(value))).over(group)
+    return ranked.withColumn(name, (lower.cast("double") + upper.cast("double")) / 2).drop("_at", "_all")
 
 
 def listing_markets(stg_list: DataFrame) -> DataFrame:
@@ -81,20 +80,21 @@ def listing_price_vs_market_monthly(stg_cal: DataFrame, stg_list: DataFrame) ->
     percent of the market's median price of that night: far above 100 with fewer bookings than
     the market means overpriced, far below with more bookings underpriced.
     """
-    market = ["neighborhood", "room_type"]
+    # The smallest listing of a market stands for it, so that nights carry a number and no names.
+    same_market = Window.partitionBy("neighborhood", "room_type")
+    listings = listing_markets(stg_list).withColumn("market", F.min("listing_id").over(same_market))
     nights = stg_cal.where(F.col("date").isNotNull()).select(
         "listing_id", "date", F.when(F.col("price") > 0, F.col("price")).alias("price"), M.booked().alias("booked")) \
-        .join(listing_markets(stg_list), "listing_id")
-    usual = exact_median(nights, [*market, "date"], "price", "market_price")
+        .join(listings.select("listing_id", "market"), "listing_id")
     index = 100 * F.col("price").cast("double") / F.col("market_price")
-    per_listing = nights.join(usual, [*market, "date"], "left").groupBy(
-        "listing_id", *market, M.month_of().alias("month")).agg(
+    per_listing = with_median(nights, ["market", "date"], "price", "market_price").groupBy(
+        "listing_id", "market", M.month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("nights"), F.avg(index).alias("price_index"), F.count_if("booked").alias("booked"))
-    per_market = per_listing.groupBy(*market, "month").agg(
-        (F.sum("booked") / F.sum("nights")).alias("market_booked_share"))
-    return per_listing.join(per_market, [*market, "month"]).select(
-        "listing_id", "month", *market, "nights", "price_index", (F.col("booked") / F.col("nights")).alias("booked_share"),
-        "market_booked_share")
+    of_market = Window.partitionBy("market", "month")
+    compared = per_listing.withColumn("market_booked_share", F.sum("booked").over(of_market) / F.sum("nights").over(of_market))
+    return compared.join(listings.drop("market"), "listing_id").select(
+        "listing_id", "month", "neighborhood", "room_type", "nights", "price_index",
+        (F.col("booked") / F.col("nights")).alias("booked_share"), "market_booked_share")
 
 
 # ---------------------------------------------------------------- amenities that pay

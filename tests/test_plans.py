@@ -75,3 +75,9 @@ def test_date_filters_reach_the_scan(lodging):
     plan = _plan(one_night)
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     assert "EqualTo(date,2022-01-03)" in pushed
+
+
+def test_nights_are_compared_with_their_market_in_one_read_of_the_calendar(lodging):
+    from staymart.plans import insights
+    plan = _plan(insights.listing_price_vs_market_monthly(lodging.stg_calendar, lodging.stg_listings))
+    assert len(re.findall(r"FileScan parquet \[listing_id", plan)) == 1
